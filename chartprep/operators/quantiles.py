@@ -55,51 +55,46 @@ def _width_bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
 
 
 def _interpolate(lower: Column, upper: Column, pos: Column) -> Column:
-    lo_rank = F.floor(pos)
-    hi_rank = F.ceil(pos)
-    mixed = (hi_rank - pos) * lower + (pos - lo_rank) * upper
-    return F.when((lo_rank == hi_rank) | (lower == upper), lower).otherwise(mixed)
+    """Linear interpolation ``lower + (upper - lower) * t`` between neighbouring order statistics.
 
+    Equal neighbours (infinities included) are returned as they are; an infinity next to a
+    different value gives that infinity, or NaN (which callers treat as missing) for -inf.
+    """
+    t = pos - F.floor(pos)
+    mixed = lower + (upper - lower) * t
+    return F.when((t == F.lit(0.0)) | (lower == upper), lower).otherwise(mixed)
 
-def exact_quantiles(
+
+def order_statistics(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
-    qs: Sequence[float],
-    names: Sequence[str] | None = None,
+    targets: DataFrame,
     slice_limit: int = DEFAULT_SLICE_LIMIT,
     buckets: int = DEFAULT_BUCKETS,
     max_rounds: int = 8,
 ) -> DataFrame:
-    """Exact linearly interpolated quantiles of ``value`` per group of ``keys``.
+    """The values at given 0-based ranks within each group, found by distributed counting.
 
-    ``df`` must already exclude missing values (null; map NaN to null first).  Returns one row
-    per group that has at least one value: the keys, ``n`` and one double column per quantile.
+    ``targets`` has the ``keys``, a target id ``tid`` and a rank ``r`` (0 <= r < n, where n
+    counts the group's non-null values).  Returns ``keys, tid, val``.
     """
-    names = list(names or [f"q{i}" for i in range(len(qs))])
     keys = list(keys)
     shared_dir(df.sparkSession)
     base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-
-    counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    rank_rows = []
-    for qi, q in enumerate(qs):
-        pos = F.lit(float(q)) * (F.col("n") - F.lit(1))
-        rank_rows.append(F.struct(F.lit(qi).alias("qi"), F.lit(0).alias("side"), F.floor(pos).cast("long").alias("r")))
-        rank_rows.append(F.struct(F.lit(qi).alias("qi"), F.lit(1).alias("side"), F.ceil(pos).cast("long").alias("r")))
-    targets = (
-        counts.select(*keys, "n", F.explode(F.array(*rank_rows)).alias("t"))
-        .select(*keys, "n", "t.qi", "t.side", "t.r")
+    counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"))
+    state = (
+        targets.select(*keys, "tid", F.col("r").cast("long").alias("r"))
+        .join(counts, on=keys, how="inner")
+        .where((F.col("r") >= 0) & (F.col("r") < F.col("size")))
         .withColumn("lo", F.lit(float("-inf")))
         .withColumn("hi", F.lit(float("inf")))
         .withColumn("below", F.lit(0).cast("long"))
-        .withColumn("size", F.col("n"))
     )
-
-    # Slices are shared by all ranks of a group until they split, so work on distinct slices.
     slice_cols = keys + ["lo", "hi"]
+    is_big = (F.col("size") > F.lit(slice_limit)) & (F.col("lo") < F.col("hi"))
     for round_no in range(max_rounds):
-        big = targets.where((F.col("size") > F.lit(slice_limit)) & (F.col("lo") < F.col("hi")))
+        big = state.where(is_big)
         if big.limit(1).count() == 0:
             break
         slices = big.select(*slice_cols, "below").distinct()
@@ -116,58 +111,85 @@ def exact_quantiles(
         w = Window.partitionBy(*slice_cols).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
         hist = hist.withColumn("before_b", F.coalesce(F.sum("cnt").over(w), F.lit(0)))
         moved = (
-            big.alias("t")
-            .join(hist.alias("h"), on=slice_cols + ["below"], how="inner")
+            big.join(hist, on=slice_cols + ["below"], how="inner")
             .where(
-                (F.col("t.r") >= F.col("below") + F.col("before_b"))
-                & (F.col("t.r") < F.col("below") + F.col("before_b") + F.col("cnt"))
+                (F.col("r") >= F.col("below") + F.col("before_b"))
+                & (F.col("r") < F.col("below") + F.col("before_b") + F.col("cnt"))
             )
             .select(
-                *keys, "n", "qi", "side", "r",
+                *keys, "tid", "r",
+                F.col("cnt").alias("size"),
                 F.col("bmin").alias("lo"), F.col("bmax").alias("hi"),
                 (F.col("below") + F.col("before_b")).alias("below"),
-                F.col("cnt").alias("size"),
             )
         )
-        kept = targets.where(~((F.col("size") > F.lit(slice_limit)) & (F.col("lo") < F.col("hi"))))
-        targets = kept.unionByName(moved).checkpoint(eager=True)
+        state = state.where(~is_big).unionByName(moved).checkpoint(eager=True)
 
-    # Final pick: a slice of equal values answers directly; other slices are numbered.
-    flat = targets.where(F.col("lo") == F.col("hi")).select(*keys, "n", "qi", "side", F.col("lo").alias("val"))
-    open_t = targets.where(F.col("lo") < F.col("hi"))
+    flat = state.where(F.col("lo") == F.col("hi")).select(*keys, "tid", F.col("lo").alias("val"))
+    open_t = state.where(F.col("lo") < F.col("hi"))
     slices = open_t.select(*slice_cols, "below").distinct()
     rows = base.join(slices, on=keys, how="inner").where(
         (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
     )
     w = Window.partitionBy(*slice_cols).orderBy("_v")
-    ranked = rows.withColumn("k", F.row_number().over(w) - F.lit(1) + F.col("below"))
-    picked = (
-        open_t.join(ranked.withColumnRenamed("k", "r"), on=slice_cols + ["below", "r"], how="inner")
-        .select(*keys, "n", "qi", "side", F.col("_v").alias("val"))
+    ranked = rows.withColumn("r", F.row_number().over(w) - F.lit(1) + F.col("below"))
+    picked = open_t.join(ranked, on=slice_cols + ["below", "r"], how="inner").select(
+        *keys, "tid", F.col("_v").alias("val")
     )
-    values = flat.unionByName(picked)
-    pivoted = values.groupBy(*keys, "n").agg(
-        *[
-            F.struct(
-                F.max(F.when((F.col("qi") == qi) & (F.col("side") == 0), F.col("val"))).alias("lower"),
-                F.max(F.when((F.col("qi") == qi) & (F.col("side") == 1), F.col("val"))).alias("upper"),
-            ).alias(f"_s{qi}")
-            for qi in range(len(qs))
-        ]
+    return flat.unionByName(picked)
+
+
+def exact_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    qs: Sequence[float],
+    names: Sequence[str] | None = None,
+    slice_limit: int = DEFAULT_SLICE_LIMIT,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value`` per group of ``keys``.
+
+    ``df`` must already exclude missing values (map NaN to null first; nulls are ignored).
+    Returns one row per group with at least one value: the keys, ``n`` and one double column
+    per quantile, named by ``names``.
+    """
+    names = list(names or [f"q{i}" for i in range(len(qs))])
+    keys = list(keys)
+    v = F.col(value).cast("double")
+    counts = df.where(v.isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    ranks = []
+    for qi, q in enumerate(qs):
+        pos = F.lit(float(q)) * (F.col("n") - F.lit(1))
+        ranks.append(F.struct(F.lit(2 * qi).alias("tid"), F.floor(pos).cast("long").alias("r")))
+        ranks.append(F.struct(F.lit(2 * qi + 1).alias("tid"), F.ceil(pos).cast("long").alias("r")))
+    targets = counts.select(*keys, F.explode(F.array(*ranks)).alias("t")).select(*keys, "t.tid", "t.r")
+    found = order_statistics(df, keys, value, targets, slice_limit=slice_limit, buckets=buckets)
+    picked = found.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("tid") == F.lit(t), F.col("val"))).alias(f"_t{t}") for t in range(2 * len(qs))]
     )
-    out = pivoted.select(
+    out = counts.join(picked, on=keys, how="inner")
+    return out.select(
         *keys,
         "n",
         *[
             _interpolate(
-                F.col(f"_s{qi}.lower"),
-                F.col(f"_s{qi}.upper"),
+                F.col(f"_t{2 * qi}"), F.col(f"_t{2 * qi + 1}"),
                 F.lit(float(q)) * (F.col("n") - F.lit(1)).cast("double"),
             ).alias(names[qi])
             for qi, q in enumerate(qs)
         ],
     )
-    return out
+
+
+def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, k: int, name: str = "kth") -> DataFrame:
+    """Per group, the k-th smallest value (1-based), or the largest when the group has fewer."""
+    keys = list(keys)
+    v = F.col(value).cast("double")
+    counts = df.where(v.isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    targets = counts.select(*keys, F.lit(0).alias("tid"), (F.least(F.col("n"), F.lit(k)) - F.lit(1)).alias("r"))
+    found = order_statistics(df, keys, value, targets)
+    return found.select(*keys, F.col("val").alias(name))
 
 
 def approx_quantiles(
