@@ -83,6 +83,14 @@ def order_statistics(
     shared_dir(df.sparkSession)
     base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"))
+    # Without keys the whole table is one group: its target tables have a handful of rows,
+    # so they are broadcast instead of joining every row on one constant key.
+    small = F.broadcast if not keys else (lambda d: d)
+    if not keys:
+        base = base.withColumn("_g", F.lit(0))
+        counts = counts.withColumn("_g", F.lit(0))
+        targets = targets.withColumn("_g", F.lit(0))
+        keys = ["_g"]
     state = (
         targets.select(*keys, "tid", F.col("r").cast("long").alias("r"))
         .join(counts, on=keys, how="inner")
@@ -97,7 +105,7 @@ def order_statistics(
         big = state.where(is_big)
         if big.limit(1).count() == 0:
             break
-        slices = big.select(*slice_cols, "below").distinct()
+        slices = small(big.select(*slice_cols, "below").distinct())
         rows = base.join(slices, on=keys, how="inner").where(
             (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
         )
@@ -127,7 +135,7 @@ def order_statistics(
 
     flat = state.where(F.col("lo") == F.col("hi")).select(*keys, "tid", F.col("lo").alias("val"))
     open_t = state.where(F.col("lo") < F.col("hi"))
-    slices = open_t.select(*slice_cols, "below").distinct()
+    slices = small(open_t.select(*slice_cols, "below").distinct())
     rows = base.join(slices, on=keys, how="inner").where(
         (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
     )
@@ -136,7 +144,8 @@ def order_statistics(
     picked = open_t.join(ranked, on=slice_cols + ["below", "r"], how="inner").select(
         *keys, "tid", F.col("_v").alias("val")
     )
-    return flat.unionByName(picked)
+    found = flat.unionByName(picked)
+    return found.drop("_g") if "_g" in keys else found
 
 
 def exact_quantiles(
@@ -168,7 +177,7 @@ def exact_quantiles(
     picked = found.groupBy(*keys).agg(
         *[F.max(F.when(F.col("tid") == F.lit(t), F.col("val"))).alias(f"_t{t}") for t in range(2 * len(qs))]
     )
-    out = counts.join(picked, on=keys, how="inner")
+    out = counts.join(picked, on=keys, how="inner") if keys else counts.crossJoin(picked)
     return out.select(
         *keys,
         "n",
