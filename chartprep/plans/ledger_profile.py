@@ -330,7 +330,8 @@ def upload_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     numeric summary (count, mean, std, min, p25, p50, p75, max), the categorical summary
     (unique, top, freq; its count is in ``count``) and the datetime summary (ts_*).
     """
-    cleaned = cleaned_ledger(spark, tables_dir)
+    # Every part of the report reads the same cleaned rows, so they are computed once.
+    cleaned = cleaned_ledger(spark, tables_dir).checkpoint(eager=True)
     shape = cleaned.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_rows")).withColumn(
         "n_columns", F.lit(len(LEDGER_COLUMNS)).cast("int")
     )
