@@ -76,13 +76,13 @@ def order_statistics(
 ) -> DataFrame:
     """The values at given 0-based ranks within each group, found by distributed counting.
 
-    ``targets`` has the ``keys``, a target id ``tid`` and a rank ``r`` (0 <= r < n, where n
-    counts the group's non-null values).  Returns ``keys, tid, val``.
+    ``targets`` has the ``keys``, a target id ``__tid`` and a rank ``__r`` (0 <= r < n, where n
+    counts the group's non-null values).  Returns ``keys, __tid, __val``.
     """
     keys = list(keys)
     shared_dir(df.sparkSession)
     base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"))
+    counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
     # Without keys the whole table is one group: its target tables have a handful of rows,
     # so they are broadcast instead of joining every row on one constant key.
     small = F.broadcast if not keys else (lambda d: d)
@@ -92,58 +92,58 @@ def order_statistics(
         targets = targets.withColumn("_g", F.lit(0))
         keys = ["_g"]
     state = (
-        targets.select(*keys, "tid", F.col("r").cast("long").alias("r"))
+        targets.select(*keys, "__tid", F.col("__r").cast("long").alias("__r"))
         .join(counts, on=keys, how="inner")
-        .where((F.col("r") >= 0) & (F.col("r") < F.col("size")))
-        .withColumn("lo", F.lit(float("-inf")))
-        .withColumn("hi", F.lit(float("inf")))
-        .withColumn("below", F.lit(0).cast("long"))
+        .where((F.col("__r") >= 0) & (F.col("__r") < F.col("__size")))
+        .withColumn("__lo", F.lit(float("-inf")))
+        .withColumn("__hi", F.lit(float("inf")))
+        .withColumn("__below", F.lit(0).cast("long"))
         .checkpoint(eager=True)
     )
-    slice_cols = keys + ["lo", "hi"]
-    is_big = (F.col("size") > F.lit(slice_limit)) & (F.col("lo") < F.col("hi"))
+    slice_cols = keys + ["__lo", "__hi"]
+    is_big = (F.col("__size") > F.lit(slice_limit)) & (F.col("__lo") < F.col("__hi"))
     for round_no in range(max_rounds):
         big = state.where(is_big)
         if big.limit(1).count() == 0:
             break
-        slices = small(big.select(*slice_cols, "below").distinct())
+        slices = small(big.select(*slice_cols, "__below").distinct())
         rows = base.join(slices, on=keys, how="inner").where(
-            (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
+            (F.col("_v") >= F.col("__lo")) & (F.col("_v") <= F.col("__hi"))
         )
         if round_no == 0:
             b = _log_bucket(F.col("_v"))
         else:
-            b = _width_bucket(F.col("_v"), F.col("lo"), F.col("hi"), buckets)
-        hist = rows.groupBy(*slice_cols, "below", b.alias("b")).agg(
-            F.count(F.lit(1)).alias("cnt"), F.min("_v").alias("bmin"), F.max("_v").alias("bmax")
+            b = _width_bucket(F.col("_v"), F.col("__lo"), F.col("__hi"), buckets)
+        hist = rows.groupBy(*slice_cols, "__below", b.alias("__b")).agg(
+            F.count(F.lit(1)).alias("__cnt"), F.min("_v").alias("__bmin"), F.max("_v").alias("__bmax")
         )
-        w = Window.partitionBy(*slice_cols).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-        hist = hist.withColumn("before_b", F.coalesce(F.sum("cnt").over(w), F.lit(0)))
+        w = Window.partitionBy(*slice_cols).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+        hist = hist.withColumn("__before_b", F.coalesce(F.sum("__cnt").over(w), F.lit(0)))
         moved = (
-            big.join(hist, on=slice_cols + ["below"], how="inner")
+            big.join(hist, on=slice_cols + ["__below"], how="inner")
             .where(
-                (F.col("r") >= F.col("below") + F.col("before_b"))
-                & (F.col("r") < F.col("below") + F.col("before_b") + F.col("cnt"))
+                (F.col("__r") >= F.col("__below") + F.col("__before_b"))
+                & (F.col("__r") < F.col("__below") + F.col("__before_b") + F.col("__cnt"))
             )
             .select(
-                *keys, "tid", "r",
-                F.col("cnt").alias("size"),
-                F.col("bmin").alias("lo"), F.col("bmax").alias("hi"),
-                (F.col("below") + F.col("before_b")).alias("below"),
+                *keys, "__tid", "__r",
+                F.col("__cnt").alias("__size"),
+                F.col("__bmin").alias("__lo"), F.col("__bmax").alias("__hi"),
+                (F.col("__below") + F.col("__before_b")).alias("__below"),
             )
         )
         state = state.where(~is_big).unionByName(moved).checkpoint(eager=True)
 
-    flat = state.where(F.col("lo") == F.col("hi")).select(*keys, "tid", F.col("lo").alias("val"))
-    open_t = state.where(F.col("lo") < F.col("hi"))
-    slices = small(open_t.select(*slice_cols, "below").distinct())
+    flat = state.where(F.col("__lo") == F.col("__hi")).select(*keys, "__tid", F.col("__lo").alias("__val"))
+    open_t = state.where(F.col("__lo") < F.col("__hi"))
+    slices = small(open_t.select(*slice_cols, "__below").distinct())
     rows = base.join(slices, on=keys, how="inner").where(
-        (F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))
+        (F.col("_v") >= F.col("__lo")) & (F.col("_v") <= F.col("__hi"))
     )
     w = Window.partitionBy(*slice_cols).orderBy("_v")
-    ranked = rows.withColumn("r", F.row_number().over(w) - F.lit(1) + F.col("below"))
-    picked = open_t.join(ranked, on=slice_cols + ["below", "r"], how="inner").select(
-        *keys, "tid", F.col("_v").alias("val")
+    ranked = rows.withColumn("__r", F.row_number().over(w) - F.lit(1) + F.col("__below"))
+    picked = open_t.join(ranked, on=slice_cols + ["__below", "__r"], how="inner").select(
+        *keys, "__tid", F.col("_v").alias("__val")
     )
     found = flat.unionByName(picked)
     return found.drop("_g") if "_g" in keys else found
@@ -171,12 +171,12 @@ def exact_quantiles(
     ranks = []
     for qi, q in enumerate(qs):
         pos = F.lit(float(q)) * (F.col("n") - F.lit(1))
-        ranks.append(F.struct(F.lit(2 * qi).alias("tid"), F.floor(pos).cast("long").alias("r")))
-        ranks.append(F.struct(F.lit(2 * qi + 1).alias("tid"), F.ceil(pos).cast("long").alias("r")))
-    targets = counts.select(*keys, F.explode(F.array(*ranks)).alias("t")).select(*keys, "t.tid", "t.r")
+        ranks.append(F.struct(F.lit(2 * qi).alias("__tid"), F.floor(pos).cast("long").alias("__r")))
+        ranks.append(F.struct(F.lit(2 * qi + 1).alias("__tid"), F.ceil(pos).cast("long").alias("__r")))
+    targets = counts.select(*keys, F.explode(F.array(*ranks)).alias("__t")).select(*keys, "__t.__tid", "__t.__r")
     found = order_statistics(df, keys, value, targets, slice_limit=slice_limit, buckets=buckets)
     picked = found.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("tid") == F.lit(t), F.col("val"))).alias(f"_t{t}") for t in range(2 * len(qs))]
+        *[F.max(F.when(F.col("__tid") == F.lit(t), F.col("__val"))).alias(f"_t{t}") for t in range(2 * len(qs))]
     )
     out = counts.join(picked, on=keys, how="inner") if keys else counts.crossJoin(picked)
     return out.select(
@@ -197,9 +197,9 @@ def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, k: int, name: s
     keys = list(keys)
     v = F.col(value).cast("double")
     counts = df.where(v.isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    targets = counts.select(*keys, F.lit(0).alias("tid"), (F.least(F.col("n"), F.lit(k)) - F.lit(1)).alias("r"))
+    targets = counts.select(*keys, F.lit(0).alias("__tid"), (F.least(F.col("n"), F.lit(k)) - F.lit(1)).alias("__r"))
     found = order_statistics(df, keys, value, targets)
-    return found.select(*keys, F.col("val").alias(name))
+    return found.select(*keys, F.col("__val").alias(name))
 
 
 def approx_quantiles(
