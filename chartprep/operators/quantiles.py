@@ -178,7 +178,10 @@ def exact_quantiles(
     picked = found.groupBy(*keys).agg(
         *[F.max(F.when(F.col("__tid") == F.lit(t), F.col("__val"))).alias(f"_t{t}") for t in range(2 * len(qs))]
     )
-    out = counts.join(picked, on=keys, how="inner") if keys else counts.crossJoin(picked)
+    if keys:
+        out = counts.join(picked, on=keys, how="inner")
+    else:
+        out = counts.select("n", *[picked.select(c).scalar().alias(c) for c in picked.columns])
     return out.select(
         *keys,
         "n",

@@ -5,10 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chartprep.plans.requests import REQUEST_FIELDS
 from chartprep.sources import csv_text
+from chartprep.sources.export import upload_part, write_by_upload
 from chartprep.sources.catalog import CATALOG_COLUMNS, catalog_of, merge_catalogs
 from chartprep.streaming.tables import (
     VersionedTable,
@@ -172,10 +172,10 @@ def csv_stream_scan(spark: SparkSession, tables_dir: str, base: str | None = Non
     """CSV cells from streamed lines, emitted once a file's records are complete.
 
     Lines are de-duplicated by the stream's state and appended to a lines table.  After each
-    batch the files it touched are parsed again from all their lines, but only up to the first
-    missing line number, and only records whose quotes are closed there: such a record cannot
-    change, so every emitted cell keeps its value.  The cells of the touched files replace their
-    partitions of the cells table (partitioned by upload).
+    batch the files in the storage partitions it touched are parsed again from all their lines,
+    but only up to the first missing line number, and only records whose quotes are closed
+    there: such a record cannot change, so every emitted cell keeps its value.  Those
+    partitions of the cells table (partitioned by upload) are then replaced.
     """
     base = base or stream_dir(spark, "csv_stream_scan", tables_dir)
     lines_path = f"{base}/lines"
@@ -184,10 +184,13 @@ def csv_stream_scan(spark: SparkSession, tables_dir: str, base: str | None = Non
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{lines_path}/batch={batch_id:012d}")
-        touched = batch.select("upload_id").distinct()
-        lines = spark.read.schema(csv_text.LINES_SCHEMA).parquet(lines_path).join(touched, "upload_id", "left_semi")
+        # Cells are stored by hashed upload partition, and a partition is replaced whole, so
+        # every upload sharing a partition with a touched upload is parsed again.
+        touched = batch.select(upload_part(F.col("upload_id")).alias("part")).distinct()
+        all_lines = spark.read.schema(csv_text.LINES_SCHEMA).parquet(lines_path)
+        lines = all_lines.join(touched, upload_part(all_lines["upload_id"]) == touched["part"], "left_semi")
         cells = csv_text.csv_cells(csv_text.complete_prefix(lines))
-        cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upload_id").parquet(cells_path)
+        write_by_upload(cells, cells_path, replace_touched_only=True)
 
     query = (
         stream.writeStream.foreachBatch(apply)

@@ -53,8 +53,8 @@ def test_bins_on_edges_and_constant_values(spark):
     got = sorted(distribution.histogram(df, "x").collect(), key=lambda r: r["bin"])
     assert [r["n"] for r in got] == np.histogram(np.array(tenths), bins="auto")[0].tolist()
     # Values sitting on the edges of ten bins over [0, 1]: NumPy's corrected index.
-    layout = df.crossJoin(spark.createDataFrame([(0.0, 1.0, 10, 0.1)], "first double, last double, k int, step double"))
-    idx = layout.select(distribution.bin_index(F.col("x")).alias("b")).groupBy("b").count().collect()
+    layout = df.select("x", F.lit(0.0).alias("_first"), F.lit(1.0).alias("_last"), F.lit(10).alias("_k"), F.lit(0.1).alias("_step"))
+    idx = distribution.with_bin(layout, "x", "b").groupBy("b").count().collect()
     counts = [0] * 10
     for r in idx:
         counts[r["b"]] = r["count"]
