@@ -81,7 +81,9 @@ def order_statistics(
     """
     keys = list(keys)
     shared_dir(df.sparkSession)
-    base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    # The narrow (keys, value) rows are read by every pass below; they are stored once so that
+    # the passes do not recompute whatever produced them (a de-duplication, a cleaning join).
+    base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull()).checkpoint(eager=True)
     counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
     # Without keys the whole table is one group: its target tables have a handful of rows,
     # so they are broadcast instead of joining every row on one constant key.
