@@ -63,3 +63,48 @@ SCATTER_POINTS_BY_HUE_SQL = """
 SELECT DISTINCT upload_id, row_no, units::DOUBLE AS x, unit_price AS y, channel AS hue FROM ledger_entries
 WHERE units IS NOT NULL AND isfinite(unit_price) AND channel IS NOT NULL
 """
+
+
+def _bins_sql(values_sql: str, hue: bool = False) -> str:
+    """SQL for the automatic bins of the values ``v`` (with ``hue``) of ``values_sql``."""
+    return f"""
+WITH vals AS ({values_sql}),
+st AS (SELECT count(v) AS n, min(v) AS lo, max(v) AS hi,
+              quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.75) AS p75 FROM vals HAVING count(v) > 0),
+lay AS (SELECT *, CASE WHEN hi - lo = 0 THEN 1 ELSE CAST(ceil((hi - lo) / least(greatest(
+            2.0 * (p75 - p25) * pow(n::DOUBLE, -1.0 / 3.0), (hi - lo) / sqrt(n::DOUBLE) / 2.0),
+            (hi - lo) / (log2(n::DOUBLE) + 1.0))) AS INTEGER) END AS k,
+          CASE WHEN hi - lo = 0 THEN lo - 0.5 ELSE lo END AS f,
+          CASE WHEN hi - lo = 0 THEN hi + 0.5 ELSE hi END AS l FROM st),
+lay2 AS (SELECT *, (l - f) / k AS step FROM lay),
+bins AS (SELECT CAST(b AS INTEGER) AS bin,
+           CASE WHEN b >= k THEN l ELSE f + b * step END AS bin_left,
+           CASE WHEN b + 1 >= k THEN l ELSE f + (b + 1) * step END AS bin_right
+         FROM lay2, range(0, (SELECT k FROM lay2)) r(b)),
+i0 AS (SELECT vals.*, least(CAST(floor((v - f) / (l - f) * k) AS INTEGER), k - 1) AS i, f, l, k, step FROM vals, lay2),
+i1 AS (SELECT *, CASE WHEN v < (CASE WHEN i >= k THEN l ELSE f + i * step END) THEN i - 1 ELSE i END AS j FROM i0),
+i2 AS (SELECT *, CASE WHEN v >= (CASE WHEN j + 1 >= k THEN l ELSE f + (j + 1) * step END) AND j <> k - 1
+                      THEN j + 1 ELSE j END AS bin FROM i1)
+"""
+
+
+def _histogram_sql(values_sql: str) -> str:
+    return _bins_sql(values_sql) + """
+SELECT bins.bin, bin_left, bin_right, coalesce(c.n, 0)::BIGINT AS n
+FROM bins LEFT JOIN (SELECT bin, count(*) AS n FROM i2 GROUP BY bin) c ON c.bin = bins.bin
+"""
+
+
+_FINITE_PRICES = "SELECT unit_price AS v FROM (SELECT DISTINCT * FROM ledger_entries) l WHERE isfinite(unit_price)"
+
+HISTOGRAM_BINS_SQL = _bins_sql(_FINITE_PRICES) + "SELECT bin, bin_left, bin_right FROM bins"
+HISTOGRAM_COUNTS_SQL = _histogram_sql(_FINITE_PRICES)
+UPLOAD_SIZE_HISTOGRAM_SQL = _histogram_sql("SELECT n_bytes::DOUBLE AS v FROM uploads WHERE n_bytes IS NOT NULL")
+HISTOGRAM_BY_HUE_SQL = _bins_sql(
+    "SELECT unit_price AS v, channel AS hue FROM (SELECT DISTINCT * FROM ledger_entries) l "
+    "WHERE isfinite(unit_price) AND channel IS NOT NULL"
+) + """
+SELECT h.hue, bins.bin, bin_left, bin_right, coalesce(c.n, 0)::BIGINT AS n
+FROM (SELECT DISTINCT hue FROM vals) h CROSS JOIN bins
+LEFT JOIN (SELECT hue, bin, count(*) AS n FROM i2 GROUP BY hue, bin) c ON c.hue = h.hue AND c.bin = bins.bin
+"""

@@ -561,3 +561,24 @@ FROM (SELECT category AS x,
             FROM (SELECT DISTINCT * FROM ledger_entries) l) p
       WHERE category IS NOT NULL GROUP BY category) g
 """
+
+
+def _eligibility_sql() -> str:
+    from chartprep.operators.profile import CHART_RULES
+
+    rules = ", ".join(f"('{c}', '{s}', '{n}')" for c, s, n in CHART_RULES)
+    return f"""
+WITH ty AS ({COLUMN_TYPES_SQL}),
+card AS ({COLUMN_CARDINALITY_SQL}),
+p AS (SELECT ty.upload_id, ty.column_name, ty.role, card.n_distinct FROM ty
+      LEFT JOIN card ON card.upload_id = ty.upload_id AND card.column_name = ty.column_name),
+k AS (SELECT upload_id, column_name, 'N' AS need FROM p WHERE role = 'numeric'
+      UNION ALL SELECT upload_id, column_name, 'S' FROM p WHERE role = 'categorical' AND n_distinct BETWEEN 2 AND 25
+      UNION ALL SELECT upload_id, column_name, 'S3' FROM p WHERE role = 'categorical' AND n_distinct BETWEEN 2 AND 3
+      UNION ALL SELECT upload_id, column_name, 'D' FROM p WHERE role = 'datetime' AND n_distinct BETWEEN 2 AND 25),
+r(chart, slot, need) AS (VALUES {rules})
+SELECT DISTINCT k.upload_id, r.chart, r.slot, k.column_name FROM k JOIN r ON r.need = k.need
+"""
+
+
+CHART_ELIGIBILITY_SQL = _eligibility_sql()

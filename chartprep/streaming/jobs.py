@@ -204,3 +204,24 @@ def csv_stream_scan(spark: SparkSession, tables_dir: str, base: str | None = Non
     except Exception:
         return spark.createDataFrame([], "upload_id long, record_no long, column_no int, column_name string, cell string")
     return cells.select("upload_id", "record_no", "column_no", "column_name", "cell")
+
+
+_FIRST_DELIVERY_ORDER = ", ".join(["received_at"] + [f"{c} NULLS FIRST" for c in REQUEST_FIELDS if c != "received_at"])
+
+REQUEST_STREAM_DEDUP_SQL = f"""
+SELECT request_id, owner_id, upload_id, chart_type, requested_at, received_at AS first_received_at, n_deliveries FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY {_FIRST_DELIVERY_ORDER}) AS k,
+         count(*) OVER (PARTITION BY request_id) AS n_deliveries
+  FROM chart_requests) f WHERE k = 1
+"""
+
+REQUEST_STREAM_HOURLY_COUNTS_SQL = f"""
+SELECT date_trunc('hour', requested_at) AS window_start, chart_type, count(*) AS n FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY {_FIRST_DELIVERY_ORDER}) AS k FROM chart_requests) f
+WHERE k = 1 AND received_at <= requested_at + INTERVAL 24 HOURS GROUP BY 1, 2
+"""
+
+LEDGER_STREAM_REGION_TOTALS_SQL = """
+SELECT region AS x, count(*) AS n_rows, CAST(coalesce(sum(units), 0) AS BIGINT) AS value
+FROM (SELECT DISTINCT upload_id, row_no, region, units FROM ledger_entries) l WHERE region IS NOT NULL GROUP BY region
+"""

@@ -113,3 +113,17 @@ def test_upload_size_histogram_matches_numpy(spark, sf001):
 @pytest.mark.parametrize("job,sql", [(D.scatter_points, D.SCATTER_POINTS_SQL), (D.scatter_points_by_hue, D.SCATTER_POINTS_BY_HUE_SQL)])
 def test_scatter_matches_sql(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql, ["upload_id", "row_no"])
+
+
+@pytest.mark.parametrize(
+    "job,sql,key",
+    [
+        (D.histogram_bins, D.HISTOGRAM_BINS_SQL, ["bin"]),
+        (D.histogram_counts, D.HISTOGRAM_COUNTS_SQL, ["bin"]),
+        (D.histogram_by_hue, D.HISTOGRAM_BY_HUE_SQL, ["hue", "bin"]),
+        (D.upload_size_histogram, D.UPLOAD_SIZE_HISTOGRAM_SQL, ["bin"]),
+    ],
+    ids=["bins", "counts", "by_hue", "upload_sizes"],
+)
+def test_histograms_match_sql(spark, odd, job, sql, key):
+    assert_same(job(spark, odd), odd, sql, key, rel=1e-12)

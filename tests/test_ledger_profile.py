@@ -26,3 +26,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_tables(spark, odd, job, sql, key):
     assert_same(job(spark, odd), odd, sql, key, rel=1e-8)
+
+
+def test_chart_eligibility_matches_sql(spark, odd):
+    assert_same(P.chart_eligibility(spark, odd), odd, P.CHART_ELIGIBILITY_SQL, ["upload_id", "chart", "slot", "column_name"])

@@ -31,28 +31,9 @@ def _release(files, upto):
             os.rename(f, f[: -len(".part")])
 
 
-DEDUP_SQL = """
-SELECT request_id, owner_id, upload_id, chart_type, requested_at, received_at AS first_received_at, n_deliveries FROM (
-  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, owner_id NULLS FIRST, upload_id NULLS FIRST,
-           chart_type NULLS FIRST, x_column NULLS FIRST, y_column NULLS FIRST, hue_column NULLS FIRST, agg NULLS FIRST,
-           sort_order NULLS FIRST, filter_column NULLS FIRST, filter_value NULLS FIRST, requested_at NULLS FIRST) AS k,
-         count(*) OVER (PARTITION BY request_id) AS n_deliveries
-  FROM chart_requests) WHERE k = 1
-"""
-
-HOURLY_SQL = """
-WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, owner_id NULLS FIRST,
-           upload_id NULLS FIRST, chart_type NULLS FIRST, x_column NULLS FIRST, y_column NULLS FIRST, hue_column NULLS FIRST,
-           agg NULLS FIRST, sort_order NULLS FIRST, filter_column NULLS FIRST, filter_value NULLS FIRST,
-           requested_at NULLS FIRST) AS k FROM chart_requests) WHERE k = 1)
-SELECT date_trunc('hour', requested_at) AS window_start, chart_type, count(*) AS n FROM f
-WHERE received_at <= requested_at + INTERVAL 24 HOURS GROUP BY 1, 2
-"""
-
-TOTALS_SQL = """
-SELECT region AS x, count(*) AS n_rows, CAST(coalesce(sum(units), 0) AS BIGINT) AS value
-FROM (SELECT DISTINCT upload_id, row_no, region, units FROM ledger_entries) WHERE region IS NOT NULL GROUP BY region
-"""
+DEDUP_SQL = jobs.REQUEST_STREAM_DEDUP_SQL
+HOURLY_SQL = jobs.REQUEST_STREAM_HOURLY_COUNTS_SQL
+TOTALS_SQL = jobs.LEDGER_STREAM_REGION_TOTALS_SQL
 
 
 @pytest.mark.parametrize(
