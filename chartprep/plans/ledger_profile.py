@@ -18,7 +18,7 @@ from chartprep.functions.text import as_text
 from chartprep.operators import clean, profile
 from chartprep.operators.quantiles import approx_quantiles, kth_smallest
 from chartprep.operators.rank import number_rows
-from chartprep.sources.tables import LEDGER_COLUMNS, LEDGER_TEXT_COLUMNS, ledger
+from chartprep.sources.tables import LEDGER_COLUMNS, LEDGER_TEXT_COLUMNS, ledger, read_table
 
 KEYS = ["upload_id"]
 # The columns whose promotion changes a ledger upload's clean table.
@@ -154,12 +154,14 @@ FROM (SELECT DISTINCT upload_id, row_no, {strip_sql('amount_text')} AS stripped
 def dataset_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` rows of every upload by row number, exactly as stored.
 
-    The n-th smallest row number of each upload is found by distributed counting, so the
-    rows kept per upload are bounded before any per-upload ordering.
+    The n-th smallest row number of each upload is found by distributed counting over the
+    de-duplicated row keys alone; the full rows are then cut to those at or below it before
+    their own de-duplication, so only about ``n`` rows per upload are shuffled whole.
     """
-    rows = ledger(spark, tables_dir)
-    cut = kth_smallest(rows.select("upload_id", "row_no"), KEYS, "row_no", n, "cut")
-    head = rows.join(cut, on=KEYS, how="inner").where(F.col("row_no") <= F.col("cut")).drop("cut")
+    keys_once = ledger(spark, tables_dir, [])
+    cut = kth_smallest(keys_once, KEYS, "row_no", n, "cut")
+    raw = read_table(spark, tables_dir, "ledger_entries", ["upload_id", "row_no", *LEDGER_COLUMNS])
+    head = raw.join(cut, on=KEYS, how="inner").where(F.col("row_no") <= F.col("cut")).drop("cut").distinct()
     numbered = number_rows(head, [F.col("row_no").asc()], partition_by=KEYS)
     return numbered.select(
         "upload_id", "row_no", F.col("position").cast("int").alias("position"), *LEDGER_COLUMNS
