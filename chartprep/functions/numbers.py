@@ -18,8 +18,15 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INFINITY_PATTERN = r"(?i)^[+-]?(inf|infinity)$"
 # An integer literal (the value must also fit in 64 bits).
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# Outer white space, Unicode spaces and tabs included.
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode white-space characters: tab, line feed, vertical tab, form feed, carriage
+# return, space, next line, no-break space, ogham space mark, the spaces U+2000 to U+200A,
+# line and paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c) -> Column:
@@ -27,8 +34,12 @@ def _col(c) -> Column:
 
 
 def strip_outer_space(c) -> Column:
-    """Remove leading and trailing white space, including tabs and Unicode spaces."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    """Remove leading and trailing white space, including tabs and Unicode spaces.
+
+    A plain trim over the white-space characters (no pattern matching), so long text costs
+    only its outer spaces.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def strip_numeric_symbols(c) -> Column:
