@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Signed infinity, in any letter case.
 INFINITY_PATTERN = r"(?i)^[+-]?(inf|infinity)$"
+# Either of the two, in one pattern.
+_NUMBER_OR_INFINITY = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))$"
 # An integer literal (the value must also fit in 64 bits).
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # The Unicode white-space characters: tab, line feed, vertical tab, form feed, carriage
@@ -49,8 +51,7 @@ def strip_numeric_symbols(c) -> Column:
 
 def is_number_text(stripped) -> Column:
     """True when already-stripped text is a number; false for null."""
-    s = _col(stripped)
-    return F.coalesce(s.rlike(NUMBER_PATTERN) | s.rlike(INFINITY_PATTERN), F.lit(False))
+    return F.coalesce(_col(stripped).rlike(_NUMBER_OR_INFINITY), F.lit(False))
 
 
 def parse_number(stripped) -> Column:
