@@ -11,8 +11,9 @@ instead finds each wanted order statistic by repeated counting (a distributed ra
    counted into at most ``buckets`` ordered buckets (logarithmic buckets in the first round,
    equal-width buckets in later ones), and the slice shrinks to the bucket holding the rank.
    Each round is one partially aggregated job; the bucket table per slice is bounded.
-3. The remaining slices are small; their rows are numbered by a window over the slice and the
-   wanted ranks are picked out.  A slice whose values are all equal needs no sort.
+3. The remaining slices are small: each is gathered into one sorted array (at most
+   ``slice_limit`` values) and the wanted ranks are read from it.  A slice whose values are all
+   equal needs no sort.
 
 Results are interpolated linearly between the two order statistics, as
 ``(hi_rank - pos) * lower + (pos - lo_rank) * upper`` with equal neighbours returned as they are
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from chartprep.config import shared_dir
 
-DEFAULT_SLICE_LIMIT = 2_000_000
+DEFAULT_SLICE_LIMIT = 1_000_000
 DEFAULT_BUCKETS = 65_536
 _LOG_STEPS = 256  # logarithmic buckets per power of two in the first round
 _LOG_OFFSET = 600_000  # keeps positive and negative logarithmic buckets apart
@@ -146,10 +147,11 @@ def order_statistics(
     rows = base.join(slices, on=keys, how="inner").where(
         (F.col("_v") >= F.col("__lo")) & (F.col("_v") <= F.col("__hi"))
     )
-    w = Window.partitionBy(*slice_cols).orderBy("_v")
-    ranked = rows.withColumn("__r", F.row_number().over(w) - F.lit(1) + F.col("__below"))
-    picked = open_t.join(ranked, on=slice_cols + ["__below", "__r"], how="inner").select(
-        *keys, "__tid", F.col("_v").alias("__val")
+    # Each remaining slice holds at most ``slice_limit`` values: one grouping sorts them into an
+    # array, and every wanted rank is read from it by position.
+    sorted_slices = rows.groupBy(*slice_cols, "__below").agg(F.array_sort(F.collect_list("_v")).alias("__vals"))
+    picked = open_t.join(sorted_slices, on=slice_cols + ["__below"], how="inner").select(
+        *keys, "__tid", F.element_at("__vals", (F.col("__r") - F.col("__below") + F.lit(1)).cast("int")).alias("__val")
     )
     found = flat.unionByName(picked)
     return found.drop("_g") if "_g" in keys else found
