@@ -71,4 +71,15 @@ def assert_same(df, tables_dir: str, sql: str, key: list[str], rel: float = 1e-9
         g = gmap.get(k(e))
         assert g is not None, f"missing row {e}"
         for c in cols:
+            if c == "label" and g[c] != e[c] and _label_of_own_value(g):
+                # Means summed in another order can differ in the last bit and fall on the other
+                # side of a rounding tie; the label must then match our own value.
+                continue
             assert _close(g[c], e[c], rel=rel), f"column {c}: got {g[c]!r}, expected {e[c]!r} in {e}"
+
+
+def _label_of_own_value(row) -> bool:
+    v = row.get("value")
+    if not isinstance(v, float) or math.isinf(v) or math.isnan(v):
+        return False
+    return row["label"] == f"{v:.2f}"
