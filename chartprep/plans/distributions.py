@@ -108,3 +108,30 @@ SELECT h.hue, bins.bin, bin_left, bin_right, coalesce(c.n, 0)::BIGINT AS n
 FROM (SELECT DISTINCT hue FROM vals) h CROSS JOIN bins
 LEFT JOIN (SELECT hue, bin, count(*) AS n FROM i2 GROUP BY hue, bin) c ON c.hue = h.hue AND c.bin = bins.bin
 """
+
+
+def _density_sql(values_sql: str, hue: bool) -> str:
+    """SQL for the density curves of ``v`` (per ``hue``): the full kernel sum at 200 points."""
+    hue_sel = "hue, " if hue else ""
+    hue_join = "AND vals.hue = c.hue" if hue else ""
+    return _bins_sql(values_sql) + f""",
+c AS (SELECT {hue_sel}count(v) AS nc, stddev_samp(v) AS sc FROM vals {"GROUP BY hue" if hue else ""}),
+c2 AS (SELECT *, sc * pow(nc::DOUBLE, -0.2) AS h FROM c WHERE nc >= 2 AND sc > 0),
+g AS (SELECT CAST(p AS INTEGER) AS point,
+             CASE WHEN p = 199 THEN hi ELSE lo + p * ((hi - lo) / 199) END AS gx, step
+      FROM lay2, range(0, 200) r(p))
+SELECT {"c2.hue, " if hue else ""}g.point, g.gx AS x,
+       sum(exp(-0.5 * ((g.gx - vals.v) / c2.h) * ((g.gx - vals.v) / c2.h))) / (any_value(c2.nc) * any_value(c2.h) * sqrt(2 * pi())) AS density,
+       sum(exp(-0.5 * ((g.gx - vals.v) / c2.h) * ((g.gx - vals.v) / c2.h))) / (any_value(c2.nc) * any_value(c2.h) * sqrt(2 * pi()))
+         * any_value(c2.nc) * any_value(g.step) AS scaled
+FROM c2 CROSS JOIN g JOIN vals ON TRUE {hue_join.replace("c.hue", "c2.hue")}
+GROUP BY {"c2.hue, " if hue else ""}g.point, g.gx
+"""
+
+
+DENSITY_CURVE_SQL = _density_sql(_FINITE_PRICES, hue=False)
+DENSITY_CURVE_BY_HUE_SQL = _density_sql(
+    "SELECT unit_price AS v, channel AS hue FROM (SELECT DISTINCT * FROM ledger_entries) l "
+    "WHERE isfinite(unit_price) AND channel IS NOT NULL",
+    hue=True,
+)

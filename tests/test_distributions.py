@@ -127,3 +127,13 @@ def test_scatter_matches_sql(spark, odd, job, sql):
 )
 def test_histograms_match_sql(spark, odd, job, sql, key):
     assert_same(job(spark, odd), odd, sql, key, rel=1e-12)
+
+
+
+@pytest.mark.parametrize(
+    "job,sql,key",
+    [(D.density_curve, D.DENSITY_CURVE_SQL, ["point"]), (D.density_curve_by_hue, D.DENSITY_CURVE_BY_HUE_SQL, ["hue", "point"])],
+    ids=["density", "density_by_hue"],
+)
+def test_density_matches_sql(spark, odd, job, sql, key):
+    assert_same(job(spark, odd), odd, sql, key, rel=1e-9)
