@@ -313,7 +313,8 @@ def column_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chart_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which columns of every upload may serve as x, y or hue of each chart type."""
-    cleaned = cleaned_ledger(spark, tables_dir)
+    # Types and cardinalities both read the cleaned rows, so they are computed once.
+    cleaned = cleaned_ledger(spark, tables_dir).checkpoint(eager=True)
     types = _column_types(_ledger_votes_wide(cleaned))
     card = _cardinality(cleaned).select("upload_id", "column_name", "n_distinct")
     prof = types.join(card, on=["upload_id", "column_name"], how="left")
