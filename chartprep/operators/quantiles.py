@@ -222,18 +222,39 @@ def approx_quantiles(
     names: Sequence[str] | None = None,
     rank_error: float = 0.01,
 ) -> DataFrame:
-    """Approximate quantiles per group from mergeable sketches (``percentile_approx``).
+    """Approximate quantiles per group: each is one of the group's values whose rank is within
+    ``rank_error * n`` of ``q * (n - 1)``.
 
-    Each returned value is one of the group's values whose rank is within
-    ``rank_error * n`` of ``q * (n - 1)``.  The sketch accuracy is chosen so that its
-    guaranteed rank error, ``n / accuracy``, is well inside that bound.  Memory per group is
-    bounded by the accuracy, not by the group size.
+    Large groups use mergeable sketches (``percentile_approx``), whose memory is bounded by the
+    accuracy, not by the group; the accuracy keeps the sketch's rank error (``n / accuracy``
+    plus one rank for its own rank convention) inside the bound.  Groups too small for that
+    bound to cover one rank get the exact nearest-rank value from ``order_statistics``.
+    Returns ``keys, count`` and one column per quantile; groups without values are left out.
     """
     names = list(names or [f"q{i}" for i in range(len(qs))])
-    accuracy = int(math.ceil(4.0 / rank_error))
+    keys = list(keys)
+    constant_key = not keys
+    if constant_key:
+        df = df.withColumn("_g", F.lit(0))
+        keys = ["_g"]
+    accuracy = max(10_000, int(math.ceil(4.0 / rank_error)))
+    small_n = int(math.ceil(2.0 / rank_error)) * 5
     v = F.col(value).cast("double")
-    agg = df.where(v.isNotNull()).groupBy(*keys).agg(
-        F.count(v).alias("count"),
-        F.percentile_approx(v, list(qs), accuracy).alias("_qs"),
-    )
-    return agg.select(*keys, "count", *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)])
+    present = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
+    counts = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    large = counts.where(F.col("count") > small_n)
+    small = counts.where(F.col("count") <= small_n)
+    sketched = present.join(large.select(*keys), on=keys, how="left_semi").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("count"), F.percentile_approx("_v", list(qs), accuracy).alias("_qs")
+    ).select(*keys, "count", *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)])
+    ranks = F.array(*[
+        F.struct(F.lit(i).alias("__tid"), F.round(F.lit(float(q)) * (F.col("count") - F.lit(1))).cast("long").alias("__r"))
+        for i, q in enumerate(qs)
+    ])
+    targets = small.select(*keys, F.explode(ranks).alias("__t")).select(*keys, "__t.__tid", "__t.__r")
+    found = order_statistics(present.join(small.select(*keys), on=keys, how="left_semi"), keys, "_v", targets)
+    exact = found.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("__tid") == F.lit(i), F.col("__val"))).alias(n) for i, n in enumerate(names)]
+    ).join(small, on=keys, how="inner").select(*keys, "count", *names)
+    out = sketched.unionByName(exact)
+    return out.drop("_g") if constant_key else out
