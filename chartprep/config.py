@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -61,3 +61,13 @@ def local_path(path: str) -> str:
 def ensure_parent(path: str) -> None:
     if is_local_path(path):
         os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared folder (a reliable checkpoint).
+
+    Later reads of the result use the written rows: they neither recompute the plan nor depend
+    on an executor that may be lost, and the lineage is cut there.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartprep.config import shared_dir
+from chartprep.config import stored
 
 DEFAULT_SLICE_LIMIT = 1_000_000
 DEFAULT_BUCKETS = 65_536
@@ -74,21 +74,20 @@ def order_statistics(
     slice_limit: int = DEFAULT_SLICE_LIMIT,
     buckets: int = DEFAULT_BUCKETS,
     max_rounds: int = 8,
-    stored: bool = False,
+    input_stored: bool = False,
 ) -> DataFrame:
     """The values at given 0-based ranks within each group, found by distributed counting.
 
     ``targets`` has the ``keys``, a target id ``__tid`` and a rank ``__r`` (0 <= r < n, where n
-    counts the group's non-null values).  Returns ``keys, __tid, __val``.  ``stored`` says that
+    counts the group's non-null values).  Returns ``keys, __tid, __val``.  ``input_stored`` says that
     ``df`` is already stored (checkpointed or read from files), so it is not stored again.
     """
     keys = list(keys)
-    shared_dir(df.sparkSession)
     # The narrow (keys, value) rows are read by every pass below; they are stored once so that
     # the passes do not recompute whatever produced them (a de-duplication, a cleaning join).
     base = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    if not stored:
-        base = base.checkpoint(eager=True)
+    if not input_stored:
+        base = stored(base)
     counts = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
     # Without keys the whole table is one group: its target tables have a handful of rows,
     # so they are broadcast instead of joining every row on one constant key.
@@ -98,14 +97,13 @@ def order_statistics(
         counts = counts.withColumn("_g", F.lit(0))
         targets = targets.withColumn("_g", F.lit(0))
         keys = ["_g"]
-    state = (
+    state = stored(
         targets.select(*keys, "__tid", F.col("__r").cast("long").alias("__r"))
         .join(counts, on=keys, how="inner")
         .where((F.col("__r") >= 0) & (F.col("__r") < F.col("__size")))
         .withColumn("__lo", F.lit(float("-inf")))
         .withColumn("__hi", F.lit(float("inf")))
         .withColumn("__below", F.lit(0).cast("long"))
-        .checkpoint(eager=True)
     )
     slice_cols = keys + ["__lo", "__hi"]
     is_big = (F.col("__size") > F.lit(slice_limit)) & (F.col("__lo") < F.col("__hi"))
@@ -139,7 +137,7 @@ def order_statistics(
                 (F.col("__below") + F.col("__before_b")).alias("__below"),
             )
         )
-        state = state.where(~is_big).unionByName(moved).checkpoint(eager=True)
+        state = stored(state.where(~is_big).unionByName(moved))
 
     flat = state.where(F.col("__lo") == F.col("__hi")).select(*keys, "__tid", F.col("__lo").alias("__val"))
     open_t = state.where(F.col("__lo") < F.col("__hi"))
@@ -165,7 +163,7 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     slice_limit: int = DEFAULT_SLICE_LIMIT,
     buckets: int = DEFAULT_BUCKETS,
-    stored: bool = False,
+    input_stored: bool = False,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group of ``keys``.
 
@@ -183,7 +181,7 @@ def exact_quantiles(
         ranks.append(F.struct(F.lit(2 * qi).alias("__tid"), F.floor(pos).cast("long").alias("__r")))
         ranks.append(F.struct(F.lit(2 * qi + 1).alias("__tid"), F.ceil(pos).cast("long").alias("__r")))
     targets = counts.select(*keys, F.explode(F.array(*ranks)).alias("__t")).select(*keys, "__t.__tid", "__t.__r")
-    found = order_statistics(df, keys, value, targets, slice_limit=slice_limit, buckets=buckets, stored=stored)
+    found = order_statistics(df, keys, value, targets, slice_limit=slice_limit, buckets=buckets, input_stored=input_stored)
     picked = found.groupBy(*keys).agg(
         *[F.max(F.when(F.col("__tid") == F.lit(t), F.col("__val"))).alias(f"_t{t}") for t in range(2 * len(qs))]
     )

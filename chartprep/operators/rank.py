@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartprep.config import shared_dir, shuffle_partitions
+from chartprep.config import shuffle_partitions, stored
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
@@ -41,16 +41,14 @@ def number_rows(
     of any size without gathering a group into one task.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     n_parts = partitions or shuffle_partitions(spark)
     keys = [F.col(c) for c in partition_by]
     sort = keys + list(order)
-    tagged = (
+    tagged = stored(
         df.repartitionByRange(n_parts, *sort)
         .sortWithinPartitions(*sort)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     pieces = tagged.groupBy("_pid", *partition_by).agg(
         F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")

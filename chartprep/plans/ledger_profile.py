@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartprep.config import job_dir
+from chartprep.config import job_dir, stored
 from chartprep.functions.numbers import nan_to_null, parse_number, strip_numeric_symbols
 from chartprep.functions.text import as_text
 from chartprep.operators import clean, profile
@@ -314,7 +314,7 @@ def column_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chart_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which columns of every upload may serve as x, y or hue of each chart type."""
     # Types and cardinalities both read the cleaned rows, so they are computed once.
-    cleaned = cleaned_ledger(spark, tables_dir).checkpoint(eager=True)
+    cleaned = stored(cleaned_ledger(spark, tables_dir))
     types = _column_types(_ledger_votes_wide(cleaned))
     card = _cardinality(cleaned).select("upload_id", "column_name", "n_distinct")
     prof = types.join(card, on=["upload_id", "column_name"], how="left")
@@ -334,7 +334,7 @@ def upload_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     (unique, top, freq; its count is in ``count``) and the datetime summary (ts_*).
     """
     # Every part of the report reads the same cleaned rows, so they are computed once.
-    cleaned = cleaned_ledger(spark, tables_dir).checkpoint(eager=True)
+    cleaned = stored(cleaned_ledger(spark, tables_dir))
     shape = cleaned.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_rows")).withColumn(
         "n_columns", F.lit(len(LEDGER_COLUMNS)).cast("int")
     )

@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartprep.config import stored
 from chartprep.functions.text import quote
 from chartprep.sources import csv_text, workbook
 
@@ -202,9 +203,9 @@ def load_uploads(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFra
         raise ValueError("two uploads have the same file name")
     out: dict[str, DataFrame] = {}
     if csv_paths:
-        cells = csv_text.csv_cells(csv_file_lines(spark, csv_paths)).checkpoint(eager=True)
+        cells = stored(csv_text.csv_cells(csv_file_lines(spark, csv_paths)))
         types = csv_text.clean_types(cells, csv_text.reader_types(cells))
-        typed = csv_text.typed_cells(cells, types).checkpoint(eager=True)
+        typed = stored(csv_text.typed_cells(cells, types))
         meta = types.select("upload_id", "column_no", "column_name", "final_type").collect()
         for path, (name, uid) in _file_ids(spark, csv_paths).items():
             cols = sorted((r["column_no"], r["column_name"], r["final_type"]) for r in meta if r["upload_id"] == uid)
@@ -216,9 +217,9 @@ def load_uploads(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFra
             value_cols = {n: f"v_{t}" for _, n, t in cols}
             out[name] = _wide(mine, [(no, n) for no, n, _ in cols], value_cols)
     if xlsx_paths:
-        cells = workbook.workbook_cells(workbook_file_cells(spark, xlsx_paths)).checkpoint(eager=True)
+        cells = stored(workbook.workbook_cells(workbook_file_cells(spark, xlsx_paths)))
         types = workbook.clean_types(cells, workbook.reader_types(cells))
-        typed = workbook.clean_cells(cells, types).checkpoint(eager=True)
+        typed = stored(workbook.clean_cells(cells, types))
         meta = types.select("upload_id", "column_no", "column_name", "final_type").collect()
         for path, (name, uid) in _file_ids(spark, xlsx_paths).items():
             cols = sorted((r["column_no"], r["column_name"], r["final_type"]) for r in meta if r["upload_id"] == uid)

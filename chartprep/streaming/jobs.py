@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartprep.config import stored
 from chartprep.plans.requests import REQUEST_FIELDS
 from chartprep.sources import csv_text
-from chartprep.sources.export import upload_part, write_by_upload
 from chartprep.sources.catalog import CATALOG_COLUMNS, catalog_of, merge_catalogs
+from chartprep.sources.export import upload_part, write_by_upload
 from chartprep.streaming.tables import (
     VersionedTable,
     run_until_caught_up,
@@ -101,7 +102,7 @@ def request_stream_hourly_counts(spark: SparkSession, tables_dir: str, base: str
     }
 
     def merge(batch, prev):
-        merged = _merge_requests(batch, prev["requests"]).checkpoint(eager=True)
+        merged = stored(_merge_requests(batch, prev["requests"]))
         counts, late = _hourly(merged)
         return {"requests": merged, "counts": counts, "late": late}
 
