@@ -121,7 +121,7 @@ def test_labels_round_like_python(spark):
 
 def test_number_rows_is_stable_under_repartition(spark):
     df = spark.range(0, 5000).select((F.col("id") % 7).alias("g"), (F.col("id") * 7919 % 5000).alias("v"))
-    a = number_rows(df.repartition(13), [F.col("v").asc()], partition_by=["g"])
+    a = number_rows(df.repartition(13), [F.col("v").asc()], partition_by=["g"], small_rows=10)
     rows = a.collect()
     for g in range(7):
         mine = sorted((r["v"], r["position"]) for r in rows if r["g"] == g)
@@ -137,3 +137,14 @@ def test_flagship_filter_reaches_the_scan(spark, odd):
     plan = values._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(channel), EqualTo(channel,web), IsNotNull(region)]" in plan
     assert "ReadSchema: struct<upload_id:bigint,row_no:bigint,region:string,channel:string,unit_price:double>" in plan
+
+
+
+def test_number_rows_small_and_large_paths_agree(spark):
+    df = spark.range(0, 3000).select((F.col("id") % 5).alias("g"), (F.col("id") * 7919 % 3000).alias("v"))
+    order = [F.col("v").desc()]
+    small = {(r["g"], r["v"]): r["position"] for r in number_rows(df, order, ["g"]).collect()}
+    large = {(r["g"], r["v"]): r["position"] for r in number_rows(df, order, ["g"], small_rows=100).collect()}
+    assert small == large
+    glob = number_rows(df, order, small_rows=100).collect()
+    assert sorted(r["position"] for r in glob) == list(range(1, 3001))
