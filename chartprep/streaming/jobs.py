@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartprep.config import stored
+from chartprep.functions.times import hour_start
 from chartprep.plans.requests import REQUEST_FIELDS
 from chartprep.sources import csv_text
 from chartprep.sources.catalog import CATALOG_COLUMNS, catalog_of, merge_catalogs
@@ -81,7 +82,7 @@ def request_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _hourly(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     first = requests.select(
         F.col("r.chart_type").alias("chart_type"),
-        F.date_trunc("hour", F.col("r.requested_at")).cast("timestamp_ntz").alias("window_start"),
+        hour_start(F.col("r.requested_at")).alias("window_start"),
         (F.col("r.received_at") > F.col("r.requested_at") + F.expr(f"INTERVAL {LATE_AFTER}")).alias("late"),
     )
     counts = first.where(~F.col("late")).groupBy("window_start", "chart_type").agg(F.count(F.lit(1)).alias("n"))
