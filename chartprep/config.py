@@ -64,10 +64,11 @@ def ensure_parent(path: str) -> None:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the shared folder (a reliable checkpoint).
+    """``df`` computed once, written as Parquet in the shared folder and read back.
 
-    Later reads of the result use the written rows: they neither recompute the plan nor depend
-    on an executor that may be lost, and the lineage is cut there.
+    Later reads neither recompute the plan nor depend on an executor that may be lost; they read
+    only the columns they use, and the planner knows the table's true size.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = job_dir(df.sparkSession, "stored", fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
