@@ -2,7 +2,7 @@
 
 A gear hash rolls over the bytes of a text; where its low bits are zero, a chunk ends.  Cuts depend
 only on the few bytes before them, so text inserted earlier shifts chunks but does not change them,
-and a passage repeated anywhere falls into the same chunks.  Chunks are compared by a 128-bit digest;
+and a passage repeated anywhere falls into the same chunks.  Chunks are compared by 96 bits of a digest;
 all but the first occurrence are repeats, and runs of repeats that are long enough are removed.
 """
 
@@ -19,8 +19,8 @@ from chartprep.llm.arrow_text import byte_view, mapped, utf8
 from chartprep.llm.cutting import without_spans
 
 GEAR = np.random.default_rng(11).integers(0, 1 << 16, 256).astype(np.uint16)
-# A cut needs these bits of the 16-bit hash to be zero: one place in 32.
-CUT_BITS = np.uint16(0xF800)
+# A cut needs these bits of the 16-bit hash to be zero: one place in 16.
+CUT_BITS = np.uint16(0xF000)
 MIN_CHUNK, MAX_CHUNK = 16, 512
 
 
@@ -70,18 +70,18 @@ def chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
             starts += [start, *found[:-1]] if found else []
             ends += found
         digests = b"".join([xxhash.xxh3_128_digest(data[s:e]) for s, e in zip(starts, ends)])
-        halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
+        parts = np.frombuffer(digests, np.int32).reshape(-1, 4)
         at = pa.array(rows, pa.int64())
         base = bounds[:-1][np.array(rows, np.int64)]
         return pa.record_batch({
             "_key": batch.column(0).take(at), "_print": batch.column(1).take(at),
             "start": (np.array(starts, np.int64) - base).astype(np.int32), "end": (np.array(ends, np.int64) - base).astype(np.int32),
-            "high": halves[:, 0].copy(), "low": halves[:, 1].copy(),
+            "high": parts[:, :2].copy().view(np.int64)[:, 0], "low": parts[:, 2].copy(),
         })
 
     kind = docs.schema[key].dataType.simpleString()
-    source = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_print"), utf8(text))
-    return source.mapInArrow(mapped(work, 2), f"_key {kind}, _print long, start int, end int, high long, low long")
+    source = docs.select(F.col(key).alias("_key"), F.hash(text).alias("_print"), utf8(text))
+    return source.mapInArrow(mapped(work, 2), f"_key {kind}, _print int, start int, end int, high long, low int")
 
 
 def dedup_substrings(docs: DataFrame, min_bytes: int = 128, key: str = "doc_id", text: str = "text") -> DataFrame:

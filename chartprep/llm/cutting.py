@@ -29,7 +29,7 @@ def cut(text: str, spans: list[int], least: int = 0) -> str:
 def without_spans(docs: DataFrame, spans: DataFrame, key: str, text: str, least: int = 0) -> DataFrame:
     """``docs`` with the spans cut out of ``text``; all columns and rows stay.
 
-    ``spans`` has _key, _print (xxhash64 of the text), start and end.  Only texts with spans pass
+    ``spans`` has _key, _print (hash of the text, for repeated keys), start and end.  Only texts with spans pass
     through Python.
     """
 
@@ -39,6 +39,6 @@ def without_spans(docs: DataFrame, spans: DataFrame, key: str, text: str, least:
 
     per_text = spans.groupBy("_key", "_print").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_spans"))
     per_text = per_text.withColumn("_spans", F.flatten(F.transform("_spans", lambda s: F.array(s["start"], s["end"]))))
-    met = docs.join(per_text, docs[key].eqNullSafe(F.col("_key")) & (F.xxhash64(docs[text]) == F.col("_print")), "left")
-    changed = shortened(F.when(F.col("_spans").isNotNull(), docs[text]), F.col("_spans"))
+    met = docs.join(per_text, docs[key].eqNullSafe(per_text["_key"]) & (F.hash(docs[text]) == per_text["_print"]), "left")
+    changed = shortened(F.when(per_text["_spans"].isNotNull(), docs[text]), per_text["_spans"])
     return met.select(*[F.coalesce(changed, docs[c]).alias(c) if c == text else docs[c] for c in docs.columns])

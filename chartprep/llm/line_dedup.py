@@ -62,8 +62,8 @@ def repeated_line_spans(docs: DataFrame, key: str, text: str, min_chars: int) ->
         })
 
     kind = docs.schema[key].dataType.simpleString()
-    source = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_print"), utf8(text))
-    windows = stored(source.mapInArrow(mapped(work, 2), f"_key {kind}, _print long, start int, end int, mark long, run long"))
+    source = docs.select(F.col(key).alias("_key"), F.hash(text).alias("_print"), utf8(text))
+    windows = stored(source.mapInArrow(mapped(work, 2), f"_key {kind}, _print int, start int, end int, mark long, run long"))
     shared = windows.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
     place = F.struct("_key", "_print", "start")
     near = windows.join(shared, "mark")
