@@ -135,7 +135,8 @@ def score_quality(docs: DataFrame, most: int = 3000, longest: int = 30_000, key:
     good = posteriors(patterns[:, 0], patterns[:, 1])
     label = dict(zip(patterns[:, 0].tolist(), good.tolist()))
     chosen = voted.where((F.col("size") <= longest) & (F.col("votes") > 0)).select(F.col(key).alias("_key"), "votes").distinct().orderBy(F.xxhash64("_key"), "_key").limit(most)
-    sample = docs.where(F.length(text) <= longest).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(utf8(text), "votes").limit(2 * most).collect()
+    short = docs.where(F.length(text) <= longest).select(F.col(key).alias("_key"), utf8(text))
+    sample = short.join(F.broadcast(chosen), "_key").select(text, "votes").limit(2 * most).collect()
     sample = sorted((bytes(r[0]), label[r[1]]) for r in sample)
     weights, rest = fit([t for t, _ in sample], [g for _, g in sample])
 

@@ -204,8 +204,9 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 3000, longest: int = 3
         some = labels.where(F.col(label) == value).select(F.col(key).alias("_key"), F.lit(value).alias("_label")).distinct().orderBy(F.xxhash64("_key"), "_key").limit(most)
         chosen = some if chosen is None else chosen.union(some)
     # At most two rows for each text wanted, so this side is safe to broadcast.
-    rows = docs.where(F.length(text) <= longest).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(F.col(key), utf8(text), "_label")
-    found = sorted((tuple(r) for r in rows.orderBy(F.xxhash64(key)).limit(2 * most).collect()))
+    short = docs.where(F.length(text) <= longest).select(F.col(key).alias("_key"), utf8(text))
+    rows = short.join(F.broadcast(chosen), "_key").select("_key", text, "_label")
+    found = sorted(tuple(r) for r in rows.orderBy(F.xxhash64("_key")).limit(2 * most).collect())
     return fit([bytes(r[1]) for r in found], [r[2] for r in found])
 
 
