@@ -45,15 +45,14 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = (1, 2, 3), m
     return levels.select("source", "source_size", F.least("limit", F.col("weight") * F.max("level").over(Window.partitionBy())).alias("target"))
 
 
-def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
-    """``key``, size, source_size, target and taken (words the mix takes, repeats counted) of each row.
+def order_key(key: str) -> Column:
+    """The random key by which documents are taken."""
+    return F.xxhash64(F.lit("mix"), key)
 
-    Null and empty texts have size 0 and take nothing.  A null source is a source of its own.  The
-    words taken from a source add up to its target, rounded down; its last document may be cut.
-    Rows with equal keys and sizes are interchangeable.
-    """
-    hashed = F.xxhash64(F.lit("mix"), key)
-    sized = stored(docs.select(F.col(key).alias("_key"), F.col(source).alias("source"), word_count(text).alias("size"), hashed.alias("order")))
+
+def _taken(docs: DataFrame, key: str, source: str, text: str) -> DataFrame:
+    """Each row's place in its source, how often its source is taken whole, and words taken beyond."""
+    sized = stored(docs.select(F.col(key).alias("_key"), F.col(source).alias("source"), word_count(text).alias("size"), order_key(key).alias("order")))
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     ranges = F.ceil(F.col("n") / RANGE_DOCS).cast("long")
     per_source = stored(per_source.select("source", "source_size", ranges.alias("ranges")))
@@ -72,5 +71,38 @@ def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str
     met = ordered.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("range") == F.col("_range")))
     times = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     left = F.floor(F.col("target") - times * F.col("source_size")) - F.col("offset") - F.col("before")
-    taken = times * F.col("size") + F.greatest(F.lit(0), F.least("size", left))
-    return met.select(F.col("_key").alias(key), "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return met.select(
+        "source", "source_size", "target", times.cast("long").alias("times"), F.struct("high", "order", "_key", "size").alias("place"),
+        F.greatest(F.lit(0), F.least("size", left)).cast("long").alias("beyond"),
+    )
+
+
+def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+    """``key``, size, source_size, target and taken (words the mix takes, repeats counted) of each row.
+
+    Null and empty texts have size 0 and take nothing.  A null source is a source of its own.  The
+    words taken from a source add up to its target, rounded down; its last document may be cut.
+    Rows with equal keys and sizes are interchangeable.
+    """
+    taken = F.col("times") * F.col("place.size") + F.col("beyond")
+    return _taken(docs, key, source, text).select(F.col("place._key").alias(key), "place.size", "source_size", "target", taken.alias("taken"))
+
+
+def take_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
+    """The mix itself: ``docs`` with a row for each time that one is taken, numbered by ``_epoch``.
+
+    Per source only the place of the last document taken is joined to the texts, so these are never
+    shuffled.  That document keeps its first words, set apart by single spaces.  Rows equal in key and
+    size are taken alike.
+    """
+    last = F.max(F.when(F.col("beyond") > 0, F.struct("place", "beyond"))).alias("_last")
+    cuts = stored(_taken(docs, key, source, text).groupBy(F.col("source").alias("_source")).agg(F.first("times").alias("_times"), last))
+    size = word_count(text)
+    place = F.struct(F.shiftrightunsigned(order_key(key), 33).alias("high"), order_key(key).alias("order"), F.col(key).alias("_key"), size.alias("size"))
+    met = docs.join(cuts, docs[source].eqNullSafe(cuts["_source"])).withColumn("_place", place)
+    beyond = F.when(F.col("_place") < F.col("_last.place"), F.col("_place.size")).when(F.col("_place") == F.col("_last.place"), F.col("_last.beyond")).otherwise(0)
+    met = met.withColumn("_beyond", beyond).where("_place.size > 0")
+    epochs = met.withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.col("_times").cast("int")))).where("_epoch < _times or _beyond > 0")
+    part = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1), F.col("_beyond").cast("int")), " ")
+    whole = (F.col("_epoch") < F.col("_times")) | (F.col("_beyond") == F.col("_place.size"))
+    return epochs.withColumn(text, F.when(whole, F.col(text)).otherwise(part)).select(*docs.columns, (F.col("_epoch") + 1).alias("_epoch"))

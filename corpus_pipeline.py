@@ -46,18 +46,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The mix itself: a row for each time that a document is taken, numbered by ``epoch``.
-
-    The one document of a source that is only taken in part keeps its first words, set apart by
-    single spaces.
-    """
-    plan = stored(mixing.mix(docs).where("taken > 0").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_key"), "size", "taken"))
-    epochs = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
-    met = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("_key"))).withColumn("epoch", F.explode(epochs))
-    left = F.col("taken") - (F.col("epoch") - 1) * F.col("size")
-    words = F.regexp_extract_all("text", F.lit(mixing.WORD), F.lit(0))
-    text = F.when(left >= F.col("size"), F.col("text")).otherwise(F.array_join(F.slice(words, F.lit(1), left.cast("int")), " "))
-    return _changed_text(met.withColumn("text", text), docs.withColumn("epoch", F.lit(1)))
+    """The mix itself: a row for each time that a document is taken, numbered by ``epoch``."""
+    taken = mixing.take_mix(docs).withColumnRenamed("_epoch", "epoch")
+    return _changed_text(taken, docs.withColumn("epoch", F.lit(1)))
 
 
 STAGES = [
