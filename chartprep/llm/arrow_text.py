@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,19 +27,27 @@ def byte_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0] : ends[-1]], ends - ends[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
-    """The rows in order, in slices of about ``SLICE_BYTES`` of text, to bound temporary arrays."""
+def slices(batches: Iterable[pa.RecordBatch], text: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in slices of about ``size`` bytes of text, to bound temporary arrays."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, ends = byte_view(batch.column(text))
         row = 0
         while row < batch.num_rows:
-            stop = max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE_BYTES, side="right")) - 1)
+            stop = max(row + 1, int(np.searchsorted(ends, ends[row] + size, side="right")) - 1)
             yield batch.slice(row, stop - row)
             row = stop
 
 
+def text_slices(texts: list[bytes], size: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
+    """A list of texts in slices, each with the number of texts before it."""
+    done = 0
+    for part in slices([pa.record_batch([pa.array(texts, pa.binary())], ["text"])], 0, size):
+        yield done, part.column(0)
+        done += part.num_rows
+
+
 def mapped(work: Callable[[pa.RecordBatch], pa.RecordBatch], text: int = 1):
     """``work`` on every slice, as a function for ``mapInArrow``."""
 

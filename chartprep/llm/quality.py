@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartprep.config import stored
-from chartprep.llm.arrow_text import byte_view, mapped, utf8, word_hashes, word_starts, word_table
+from chartprep.llm.arrow_text import byte_view, mapped, text_slices, utf8, word_hashes, word_starts, word_table
 
 TABLE = 1 << 16
 SPACED = word_table(b"\x00 \t\n\x0b\x0c\r", lower=False)
@@ -99,14 +99,17 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> n
 
 def fit(texts: list[bytes], good: list[float], steps: int = 200) -> tuple[np.ndarray, float]:
     """Weights by hashed feature, and the rest, of a logistic scorer of a text's mean weight."""
-    _, runs, ends = features(pa.array(texts, pa.binary()))
-    text = np.repeat(np.arange(len(texts)), np.diff(ends))
-    pairs, counts = np.unique(text * TABLE + runs, return_counts=True)
-    text, run = pairs // TABLE, pairs % TABLE
-    value = counts / np.diff(ends)[text]
+    found = [np.zeros((3, 0))]
+    for done, part in text_slices(texts):
+        _, runs, ends = features(part)
+        text = np.repeat(np.arange(len(part)), np.diff(ends))
+        pairs, counts = np.unique(text * TABLE + runs, return_counts=True)
+        found.append(np.stack([pairs // TABLE + done, pairs % TABLE, counts / np.diff(ends)[pairs // TABLE]]))
+    text, run, share = np.concatenate(found, axis=1)
+    text, run, value = text.astype(np.int32), run.astype(np.int32), share.copy()
     value /= np.sqrt(np.bincount(run, weights=value**2, minlength=TABLE) / max(1, len(texts)) + 1e-8)[run]
     scale = np.zeros(TABLE)
-    scale[run] = value / (counts / np.diff(ends)[text])
+    scale[run] = value / share
     weights, rest, labels = np.zeros(TABLE), 0.0, np.array(good)
     balance = np.where(labels > 0.5, 0.5 / max(labels.mean(), 0.05), 0.5 / max(1 - labels.mean(), 0.05)) if len(labels) else labels
     for _ in range(steps):
@@ -117,7 +120,7 @@ def fit(texts: list[bytes], good: list[float], steps: int = 200) -> tuple[np.nda
     return (weights * scale).astype(np.float32), rest
 
 
-def score_quality(docs: DataFrame, most: int = 3000, longest: int = 30_000, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_quality(docs: DataFrame, most: int = 2500, longest: int = 20_000, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, score (0 to 1, higher is better), weak_label (the labellers' posterior) and keep.
 
     The scorer is fitted on at most ``most`` texts of up to ``longest`` characters, chosen by hash; all

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartprep.llm.arrow_text import byte_view, mapped, utf8, word_hashes, word_starts, word_table
+from chartprep.llm.arrow_text import byte_view, mapped, text_slices, utf8, word_hashes, word_starts, word_table
 from chartprep.llm.decontamination import SEPARATORS
 
 WINDOW, STEP, UNITS = 40, 30, 8
@@ -145,14 +145,19 @@ def window_logits(values: np.ndarray, start: np.ndarray, size: np.ndarray, w: di
     return np.concatenate(parts) if parts else np.zeros(0, np.float32)
 
 
-def evidence(ids: np.ndarray, text: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """For each hashed id how much more often toxic texts hold it than others, less its likely error."""
+def held_by(ids: np.ndarray, text: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How many texts of each label (0 and 1, two rows) hold each hashed id."""
     held = np.unique(text.astype(np.int64) * TABLE + ids)
     toxic = labels[held // TABLE] == 1
-    share = (labels == 1).mean()
-    # Four texts with the usual share of toxic ones are added to each count, for rare words.
-    ours = np.bincount(held[toxic] % TABLE, minlength=TABLE) + 4 * share
-    others = np.bincount(held[~toxic] % TABLE, minlength=TABLE) + 4 * (1 - share)
+    return np.stack([np.bincount(held[which] % TABLE, minlength=TABLE) for which in (~toxic, toxic)])
+
+
+def evidence(counts: np.ndarray, share: float) -> np.ndarray:
+    """For each hashed id how much more often toxic texts hold it than others, less its likely error.
+
+    Four texts with the usual share of toxic ones are added to each count, for rare words.
+    """
+    others, ours = counts[0] + 4 * (1 - share), counts[1] + 4 * share
     ratio = np.log(ours / others) - np.log(share / (1 - share))
     return (np.sign(ratio) * np.maximum(np.abs(ratio) - 1.5 * np.sqrt(1 / ours + 1 / others), 0)).astype(np.float32)
 
@@ -160,20 +165,29 @@ def evidence(ids: np.ndarray, text: np.ndarray, labels: np.ndarray) -> np.ndarra
 def fit(texts: list[bytes], labels: list[int], rounds: int = 4, steps: int = 60) -> Model:
     """Train on texts with labels 1 (toxic) and 0; without both labels all scores are near 0."""
     labels, random = np.array(labels, np.float32), np.random.default_rng(5)
-    t = tokens(pa.array(texts, pa.binary()))
-    word_text = np.repeat(np.arange(len(texts)), np.diff(t.first))
     weights = {"look": np.zeros(2 * UNITS), "out": random.normal(0, 0.3, 2 * UNITS), "rest": np.array(-4.0)}
     for d in "fb":
         weights |= {"in" + d: random.normal(0, 0.5, (3, 3 * UNITS)), "own" + d: random.normal(0, 0.3, (UNITS, 3 * UNITS)), "bias" + d: np.zeros(3 * UNITS)}
     weights = {k: v.astype(np.float32) for k, v in weights.items()}
     if len(set(labels.tolist())) < 2:
         return Model(np.zeros(TABLE, np.float32), np.zeros(TABLE, np.float32), weights | {"out": np.zeros(2 * UNITS, np.float32)})
-    lengths = np.diff(np.append(t.starts, len(t.runs)))
-    byte_text = np.repeat(word_text, lengths)
-    words, runs = evidence(t.words, word_text, labels), evidence(t.runs[len(t.runs) - len(byte_text) :], byte_text, labels)
+    words, runs = np.zeros((2, TABLE)), np.zeros((2, TABLE))
+    for done, part in text_slices(texts):
+        t, own = tokens(part), labels[done : done + len(part)]
+        of_word = np.repeat(np.arange(len(part)), np.diff(t.first))
+        words += held_by(t.words, of_word, own)
+        if len(t.starts):
+            of_byte = np.repeat(of_word, np.diff(np.append(t.starts, len(t.runs))))
+            runs += held_by(t.runs[t.starts[0] :], of_byte, own)
+    words, runs = evidence(words, labels.mean()), evidence(runs, labels.mean())
     runs[0] = 0
-    values = inputs(t, words, runs)
-    text, start, size = windows(t.first)
+    values, sizes = [], [np.zeros(1, int)]
+    for _, part in text_slices(texts):
+        t = tokens(part)
+        values.append(inputs(t, words, runs)[:-1])
+        sizes.append(np.diff(t.first))
+    values = np.concatenate([*values, np.zeros((1, 3), np.float32)])
+    text, start, size = windows(np.cumsum(np.concatenate(sizes)))
     score = np.add.reduceat(np.append(values[:, :2].sum(axis=1), 0), np.minimum(start, len(values) - 1))
     momentum, spread, done = {k: 0.0 for k in weights}, {k: 0.0 for k in weights}, 0
     for _ in range(rounds):
@@ -193,7 +207,7 @@ def fit(texts: list[bytes], labels: list[int], rounds: int = 4, steps: int = 60)
     return Model(words, runs, weights)
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = 3000, longest: int = 30_000, key: str = "doc_id", text: str = "text", label: str = "toxic") -> Model:
+def train(docs: DataFrame, labels: DataFrame, most: int = 2500, longest: int = 20_000, key: str = "doc_id", text: str = "text", label: str = "toxic") -> Model:
     """Fit on at most ``most`` texts of each label with up to ``longest`` characters, chosen by hash.
 
     These limits bound what reaches the Spark driver.  Null labels, and labels without a text, are
