@@ -3,9 +3,8 @@
 A window is the shortest run of whole lines, from any line on, that holds at least ``min_chars``
 characters: one long line, or several short ones.  Windows are winnowed: the smallest line hash of
 each is its mark, so equal windows always have equal marks, and neighbours mostly share one.
-Marks are joined over all texts.  Around those that occur more than once the windows are
-compared; a window seen before is deleted, and the windows on both sides extend the deletion over
-the whole repeated run.
+Places in all texts are joined by their marks, where also the whole windows must be equal; a window
+seen before is deleted, and the windows on both sides extend the deletion over the whole repeated run.
 """
 
 from __future__ import annotations
@@ -64,11 +63,9 @@ def repeated_line_spans(docs: DataFrame, key: str, text: str, min_chars: int) ->
     kind = docs.schema[key].dataType.simpleString()
     source = docs.select(F.col(key).alias("_key"), F.hash(text).alias("_print"), utf8(text))
     windows = stored(source.mapInArrow(mapped(work, 2), f"_key {kind}, _print int, start int, end int, mark long, run long"))
-    shared = windows.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
     place = F.struct("_key", "_print", "start")
-    near = windows.join(shared, "mark")
-    first = near.groupBy("mark", "run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return near.join(first, ["mark", "run"]).where(~place.eqNullSafe(F.col("first"))).select("_key", "_print", "start", "end")
+    first = windows.groupBy("mark", "run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return windows.join(first, ["mark", "run"]).where(~place.eqNullSafe(F.col("first"))).select("_key", "_print", "start", "end")
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 40, key: str = "doc_id", text: str = "text") -> DataFrame:
