@@ -177,10 +177,16 @@ def workbook_file_cells(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _wide(long_cells: DataFrame, names: list[tuple[int, str]], value_cols: dict[str, str]) -> DataFrame:
-    """Pivot one file's typed long cells into a table with its own column names and types."""
-    aggs = []
+    """Pivot one file's typed long cells into a table with its own column names and types.
+
+    Names that differ only in case get ``.1``, as Spark cannot tell them apart.
+    """
+    aggs, used = [], set()
     for no, name in names:
         col = value_cols[name]
+        while name.lower() in used:
+            name += ".1"
+        used.add(name.lower())
         aggs.append(F.first(F.when(F.col("column_no") == no, F.col(col)), ignorenulls=True).alias(name))
     return long_cells.groupBy("record_no").agg(*aggs).orderBy("record_no").drop("record_no")
 
@@ -203,22 +209,24 @@ def load_uploads(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFra
         raise ValueError("two uploads have the same file name")
     out: dict[str, DataFrame] = {}
     if csv_paths:
-        cells = stored(csv_text.csv_cells(csv_file_lines(spark, csv_paths)))
-        types = csv_text.clean_types(cells, csv_text.reader_types(cells))
+        cells, names = csv_text.csv_tables(csv_file_lines(spark, csv_paths))
+        cells = stored(cells)
+        types = csv_text.clean_types(cells, csv_text.reader_types(cells, names))
         typed = stored(csv_text.typed_cells(cells, types))
         meta = types.select("upload_id", "column_no", "column_name", "final_type").collect()
         for path, (name, uid) in _file_ids(spark, csv_paths).items():
             cols = sorted((r["column_no"], r["column_name"], r["final_type"]) for r in meta if r["upload_id"] == uid)
             mine = typed.where(F.col("upload_id") == uid).select(
                 "record_no", "column_no",
-                F.col("num_value").cast("long").alias("v_long"), F.col("num_value").alias("v_double"),
+                F.col("long_value").alias("v_long"), F.col("num_value").alias("v_double"),
                 F.col("bool_value").alias("v_boolean"), F.col("text_value").alias("v_string"),
             )
             value_cols = {n: f"v_{t}" for _, n, t in cols}
             out[name] = _wide(mine, [(no, n) for no, n, _ in cols], value_cols)
     if xlsx_paths:
-        cells = stored(workbook.workbook_cells(workbook_file_cells(spark, xlsx_paths)))
-        types = workbook.clean_types(cells, workbook.reader_types(cells))
+        cells, names = workbook.workbook_tables(workbook_file_cells(spark, xlsx_paths))
+        cells = stored(cells)
+        types = workbook.clean_types(cells, workbook.reader_types(cells, names))
         typed = stored(workbook.clean_cells(cells, types))
         meta = types.select("upload_id", "column_no", "column_name", "final_type").collect()
         for path, (name, uid) in _file_ids(spark, xlsx_paths).items():

@@ -60,8 +60,8 @@ def test_load_csv_and_workbook(spark, upload_dir):
     assert csv.columns == ["id", "units", "price", "day", "active", "note"]
     types = dict(csv.dtypes)
     assert types["id"] == "bigint" and types["price"] == "double" and types["active"] == "boolean"
-    # An integer column with a gap keeps the integer type, with a null.
-    assert types["units"] == "bigint" and types["day"] == "string"
+    # Integers with a gap become doubles, as the spreadsheet reader has them.
+    assert types["units"] == "double" and types["day"] == "string"
     rows = [r.asDict() for r in csv.collect()]
     assert [r["price"] for r in rows] == [5.0, 7.5, 1000.0]
     assert [r["units"] for r in rows] == [1200, None, 35]
@@ -83,3 +83,14 @@ def test_same_name_twice_is_refused(spark, upload_dir):
         f.write(CSV)
     with pytest.raises(ValueError):
         files.load_uploads(spark, [os.path.join(upload_dir, "upload.CSV"), os.path.join(other, "upload.CSV")])
+
+
+def test_headers_that_differ_in_case_and_header_only_files(spark):
+    folder = tempfile.mkdtemp(prefix="uploads-")
+    for name, text in (("case.csv", "Amount,amount\n1,2\n"), ("head.csv", "a,b\n"), ("ids.csv", "id\n9007199254740993\n")):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    tables = files.load_uploads(spark, [os.path.join(folder, n) for n in ("case.csv", "head.csv", "ids.csv")])
+    assert tables["case.csv"].columns == ["Amount", "amount.1"] and tables["case.csv"].collect() == [(1, 2)]
+    assert tables["head.csv"].columns == ["a", "b"] and tables["head.csv"].count() == 0
+    assert tables["ids.csv"].first().id == 9007199254740993
