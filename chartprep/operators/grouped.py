@@ -26,8 +26,6 @@ from chartprep.operators.rank import number_rows
 
 AGGREGATES = ("mean", "sum", "median", "count")
 SORT_ORDERS = (None, "ascending", "descending")
-# Most distinct hue values a stacked matrix may have (Spark's own pivot limit).
-MAX_STACKED_HUES = 10_000
 
 
 def _field_type(df: DataFrame, name: str) -> T.DataType:
@@ -158,9 +156,8 @@ def stacked_matrix(
 ) -> DataFrame:
     """Stacked bar matrix: every (x, hue) of X by H, absent or empty cells as 0.
 
-    The distinct hues are collected (at most ``MAX_STACKED_HUES``, as for a pivot) and sorted
-    by code point; that order is ``hue_position``, the stacking order.  Each distinct x is
-    paired with the hue list and left-joined to the aggregated cells.
+    The distinct hues are numbered by code point; that order is ``hue_position``, the stacking
+    order.  Each distinct x is paired with each hue and left-joined to the aggregated cells.
     """
     if hue is None:
         raise ValueError("a stacked bar chart needs a hue column")
@@ -174,20 +171,11 @@ def stacked_matrix(
         F.col(quote(y)).alias("_y"),
     )
     cells = aggregate_values(keyed, ["x", "hue"], "_y", agg)
-    hues = [r[0] for r in cells.select("hue").distinct().limit(MAX_STACKED_HUES + 1).collect()]
-    if len(hues) > MAX_STACKED_HUES:
-        raise ValueError(f"more than {MAX_STACKED_HUES} hue values; too many to stack")
-    hues.sort()
     vtype = cells.schema["value"].dataType
     zero = F.lit(0).cast(vtype)
-    if not hues:
-        return cells.select("x", "hue", "value", F.lit(0).cast("long").alias("hue_position")).limit(0)
-    hue_list = F.array(
-        *[F.struct(F.lit(h).alias("hue"), F.lit(i + 1).cast("long").alias("hue_position")) for i, h in enumerate(hues)]
-    )
-    grid = cells.select("x").distinct().select("x", F.explode(hue_list).alias("h")).select(
-        "x", "h.hue", "h.hue_position"
-    )
+    hues = number_rows(cells.select("hue").distinct(), [F.col("hue").asc()], name="hue_position")
+    # The matrix has a cell for every pair, so this grid is as large as the result.
+    grid = cells.select("x").distinct().crossJoin(hues)
     value = F.col("value")
     if isinstance(vtype, T.DoubleType):
         value = nan_to_null(value)

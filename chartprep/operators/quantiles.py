@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,12 +59,13 @@ def _width_bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
 def _interpolate(lower: Column, upper: Column, pos: Column) -> Column:
     """Linear interpolation ``lower + (upper - lower) * t`` between neighbouring order statistics.
 
-    Equal neighbours (infinities included) are returned as they are; an infinity next to a
-    different value gives that infinity, or NaN (which callers treat as missing) for -inf.
+    Equal neighbours (infinities included) are returned as they are; an infinity next to a finite
+    value gives that infinity, and both infinities give NaN, which callers treat as missing.
     """
     t = pos - F.floor(pos)
     mixed = lower + (upper - lower) * t
-    return F.when((t == F.lit(0.0)) | (lower == upper), lower).otherwise(mixed)
+    infinite = (lower == F.lit(float("-inf"))) & (upper < F.lit(float("inf")))
+    return F.when((t == F.lit(0.0)) | (lower == upper) | infinite, lower).otherwise(mixed)
 
 
 def order_statistics(
@@ -73,7 +75,6 @@ def order_statistics(
     targets: DataFrame,
     slice_limit: int = DEFAULT_SLICE_LIMIT,
     buckets: int = DEFAULT_BUCKETS,
-    max_rounds: int = 8,
     input_stored: bool = False,
 ) -> DataFrame:
     """The values at given 0-based ranks within each group, found by distributed counting.
@@ -107,7 +108,7 @@ def order_statistics(
     )
     slice_cols = keys + ["__lo", "__hi"]
     is_big = (F.col("__size") > F.lit(slice_limit)) & (F.col("__lo") < F.col("__hi"))
-    for round_no in range(max_rounds):
+    for round_no in count():
         big = state.where(is_big)
         if big.limit(1).count() == 0:
             break

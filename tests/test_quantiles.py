@@ -58,3 +58,9 @@ def test_approx_quantiles_rank_error(spark):
     for i, q in enumerate((0.25, 0.5, 0.75)):
         rank = s.index(r[f"q{i}"])
         assert abs(rank - q * (len(s) - 1)) <= 0.01 * len(s)
+
+
+def test_median_beside_minus_infinity(spark):
+    rows = [("a", float("-inf")), ("a", 5.0), ("b", 5.0), ("b", float("inf"))]
+    got = {r.k: r.m for r in exact_quantiles(spark.createDataFrame(rows, "k string, v double"), ["k"], "v", [0.5], ["m"]).collect()}
+    assert got == {"a": float("-inf"), "b": float("inf")}
