@@ -23,7 +23,6 @@ relative width of 0.3%, and each equal-width round divides it by ``buckets`` aga
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from itertools import count
 
@@ -213,47 +212,33 @@ def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, k: int, name: s
     return found.select(*keys, F.col("__val").alias(name))
 
 
+# At this many fractions a quantile is off by at most an eighth of a percent, besides the sketch's own error.
+SKETCH_FRACTIONS = 400
+
+
 def approx_quantiles(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
     qs: Sequence[float],
     names: Sequence[str] | None = None,
-    rank_error: float = 0.01,
 ) -> DataFrame:
     """Approximate quantiles per group: each is one of the group's values whose rank is within
-    ``rank_error * n`` of ``q * (n - 1)``.
+    1% of ``n`` of ``q * (n - 1)``, and the nearest rank in groups of fewer than 400 values.
 
-    Large groups use mergeable sketches (``percentile_approx``), whose memory is bounded by the
-    accuracy, not by the group; the accuracy keeps the sketch's rank error (``n / accuracy``
-    plus one rank for its own rank convention) inside the bound.  Groups too small for that
-    bound to cover one rank get the exact nearest-rank value from ``order_statistics``.
-    Returns ``keys, count`` and one column per quantile; groups without values are left out.
+    One aggregation keeps a mergeable sketch per group (``percentile_approx``), whose memory does not
+    grow with the group, and reads 400 evenly spaced fractions from it; each quantile is the one
+    nearest to its rank.  Returns ``keys, count`` and one column per quantile; these are null in groups
+    without values.
     """
     names = list(names or [f"q{i}" for i in range(len(qs))])
-    keys = list(keys)
-    constant_key = not keys
-    if constant_key:
-        df = df.withColumn("_g", F.lit(0))
-        keys = ["_g"]
-    accuracy = max(10_000, int(math.ceil(4.0 / rank_error)))
-    small_n = int(math.ceil(2.0 / rank_error)) * 5
     v = F.col(value).cast("double")
-    present = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
-    counts = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
-    large = counts.where(F.col("count") > small_n)
-    small = counts.where(F.col("count") <= small_n)
-    sketched = present.join(large.select(*keys), on=keys, how="left_semi").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("count"), F.percentile_approx("_v", list(qs), accuracy).alias("_qs")
-    ).select(*keys, "count", *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)])
-    ranks = F.array(*[
-        F.struct(F.lit(i).alias("__tid"), F.round(F.lit(float(q)) * (F.col("count") - F.lit(1))).cast("long").alias("__r"))
-        for i, q in enumerate(qs)
-    ])
-    targets = small.select(*keys, F.explode(ranks).alias("__t")).select(*keys, "__t.__tid", "__t.__r")
-    found = order_statistics(present.join(small.select(*keys), on=keys, how="left_semi"), keys, "_v", targets)
-    exact = found.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("__tid") == F.lit(i), F.col("__val"))).alias(n) for i, n in enumerate(names)]
-    ).join(small, on=keys, how="inner").select(*keys, "count", *names)
-    out = sketched.unionByName(exact)
-    return out.drop("_g") if constant_key else out
+    fractions = [i / SKETCH_FRACTIONS for i in range(1, SKETCH_FRACTIONS + 1)]
+    sketched = df.groupBy(*keys).agg(F.count(v).alias("count"), F.percentile_approx(v, fractions, 10_000).alias("_sketch"))
+
+    def nearest(q: float) -> Column:
+        rank = F.round(F.lit(float(q)) * (F.col("count") - 1))
+        place = F.round((rank + 0.5) / F.col("count") * SKETCH_FRACTIONS).cast("int")
+        return F.when(F.col("count") > 0, F.get("_sketch", F.greatest(place, F.lit(1)) - 1))
+
+    return sketched.select(*keys, "count", *[nearest(q).alias(name) for q, name in zip(qs, names)])

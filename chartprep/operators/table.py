@@ -133,7 +133,8 @@ def column_cardinality(df: DataFrame) -> DataFrame:
     cols = _names(df, "categorical") + _names(df, "datetime")
     if not cols:
         return df.sparkSession.createDataFrame([], "column_name string, n_distinct long, small boolean")
-    long_text = _long(df, cols, _text_value(df)).withColumnRenamed("v", "value")
+    # Casts keep fractions of a second, which chart text leaves out.
+    long_text = _long(df, cols, lambda c: F.col(quote(c)).cast("string")).withColumnRenamed("v", "value")
     return profile.distinct_counts(long_text, [_KEY]).drop(_KEY)
 
 

@@ -80,14 +80,18 @@ LEDGER_PROMOTION_VOTES_SQL = _votes_sql(LEDGER_TEXT_COLUMNS)
 
 
 def cleaned_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger as cleaned tables hold it, all uploads together.
+    """The ledger as cleaned tables hold it, all uploads together; see ``clean_rows``."""
+    return clean_rows(ledger(spark, tables_dir))
+
+
+def clean_rows(rows: DataFrame) -> DataFrame:
+    """Ledger rows, each once, as the cleaned tables of their uploads hold them.
 
     Adds ``amount`` / ``discount`` (parsed values where the upload promotes the column, else
     null) and ``<col>__promoted`` / ``<col>__type``; ``amount_text`` / ``discount_text`` keep
     the original text only where the upload does not promote them.  ``unit_price`` has NaN
     turned into null, infinities kept.
     """
-    rows = ledger(spark, tables_dir)
     votes = clean.promotion_votes(rows, KEYS, VOTED_COLUMNS)
     wide = clean.votes_wide(votes, KEYS, VOTED_COLUMNS)
     out = clean.apply_promotion(rows, wide, KEYS, VOTED_COLUMNS)
@@ -237,7 +241,8 @@ def _numeric_long(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _text_long(cleaned: DataFrame) -> DataFrame:
+def text_values(cleaned: DataFrame) -> DataFrame:
+    """upload_id, column_name and value of every cell in a categorical column of cleaned rows."""
     entries = [
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.lit(True).alias("keep"))
         for c in STRING_COLUMNS
@@ -276,10 +281,12 @@ def datetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def categorical_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """count, unique, top and freq of every text and boolean column of every upload."""
-    return profile.describe_categorical(_text_long(cleaned_ledger(spark, tables_dir)), KEYS)
+    return profile.describe_categorical(text_values(cleaned_ledger(spark, tables_dir)), KEYS)
 
 
-def _missing(cleaned: DataFrame) -> DataFrame:
+def missing_counts(cleaned: DataFrame) -> DataFrame:
+    """upload_id, column_name and the number of missing cells of cleaned rows."""
+
     def missing(c: str) -> Column:
         if c in VOTED_COLUMNS:
             return F.when(F.col(f"{c}__promoted"), F.col(PARSED[c]).isNull()).otherwise(F.col(c).isNull())
@@ -299,11 +306,11 @@ def _missing(cleaned: DataFrame) -> DataFrame:
 
 def missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing cells per column of every upload, failed parses in promoted columns included."""
-    return _missing(cleaned_ledger(spark, tables_dir))
+    return missing_counts(cleaned_ledger(spark, tables_dir))
 
 
 def _cardinality(cleaned: DataFrame) -> DataFrame:
-    return profile.distinct_counts(_text_long(cleaned).unionByName(_datetime_long(cleaned)), KEYS)
+    return profile.distinct_counts(text_values(cleaned).unionByName(_datetime_long(cleaned)), KEYS)
 
 
 def column_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,19 +318,22 @@ def column_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _cardinality(cleaned_ledger(spark, tables_dir))
 
 
+def column_profiles(cleaned: DataFrame) -> DataFrame:
+    """upload_id, column_name, dtype, role and n_distinct (null for numbers) of cleaned rows."""
+    types = _column_types(_ledger_votes_wide(cleaned))
+    card = _cardinality(cleaned).select("upload_id", "column_name", "n_distinct")
+    return types.join(card, on=["upload_id", "column_name"], how="left")
+
+
 def chart_eligibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which columns of every upload may serve as x, y or hue of each chart type."""
     # Types and cardinalities both read the cleaned rows, so they are computed once.
-    cleaned = stored(cleaned_ledger(spark, tables_dir))
-    types = _column_types(_ledger_votes_wide(cleaned))
-    card = _cardinality(cleaned).select("upload_id", "column_name", "n_distinct")
-    prof = types.join(card, on=["upload_id", "column_name"], how="left")
-    return profile.eligible_columns(prof, KEYS)
+    return profile.eligible_columns(column_profiles(stored(cleaned_ledger(spark, tables_dir))), KEYS)
 
 
 def filter_value_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The filterable values of every categorical column of every upload, sorted as text."""
-    return profile.filter_values(_text_long(cleaned_ledger(spark, tables_dir)), KEYS)
+    return profile.filter_values(text_values(cleaned_ledger(spark, tables_dir)), KEYS)
 
 
 def upload_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,9 +349,9 @@ def upload_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_columns", F.lit(len(LEDGER_COLUMNS)).cast("int")
     )
     types = _column_types(_ledger_votes_wide(cleaned))
-    miss = _missing(cleaned)
+    miss = missing_counts(cleaned)
     num = profile.describe_numeric(_numeric_long(cleaned), KEYS)
-    cat = profile.describe_categorical(_text_long(cleaned), KEYS).withColumnRenamed("count", "cat_count")
+    cat = profile.describe_categorical(text_values(cleaned), KEYS).withColumnRenamed("count", "cat_count")
     dt = profile.describe_datetime(cleaned.select("upload_id", "month_start"), KEYS, "month_start")
     dt = dt.select(
         "upload_id", F.lit("month_start").alias("column_name"), F.col("count").alias("ts_count"),
@@ -363,30 +373,22 @@ def upload_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_cardinality_prescreen(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_cardinality_prescreen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct counts of the raw categorical columns, with an exact 2-to-25 flag.
 
-    A first pass keeps one small sketch per (upload, column) (``approx_count_distinct``).
-    Columns whose estimate is at most 40 are counted exactly in a second pass, which only
-    shuffles those few distinct values; their estimate is then the exact count.  Every other
-    column is far above 25, so its flag is false.
+    One pass keeps a theta sketch per (upload, column).  Such a sketch holds the hashes of up to 4096
+    distinct values, so its count is exact that far, and estimates larger counts within a few percent.
     """
-    rows = ledger(spark, tables_dir, ["entry_day", "region", "channel", "category", "product_line", "note", "paid", "month_start"])
-    cols = ["entry_day", "region", "channel", "category", "product_line", "note"]
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols]
-    entries.append(F.struct(F.lit("paid").alias("column_name"), as_text(F.col("paid"), T.BooleanType()).alias("value")))
-    entries.append(
-        F.struct(F.lit("month_start").alias("column_name"), F.date_format("month_start", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("value"))
-    )
+    cols = ["entry_day", "region", "channel", "category", "product_line", "note", "paid", "month_start"]
+    rows = ledger(spark, tables_dir, cols, once=False)
+    # The sketch skips empty text, so every value gets a mark.
+    entries = [F.struct(F.lit(c).alias("column_name"), F.concat(F.lit("="), F.col(c).cast("string")).alias("value")) for c in cols]
     long_text = rows.select("upload_id", F.explode(F.array(*entries)).alias("e")).select("upload_id", "e.column_name", "e.value")
-    est = long_text.groupBy("upload_id", "column_name").agg(F.approx_count_distinct("value", rsd).alias("est"))
-    candidates = est.where(F.col("est") <= 40).select("upload_id", "column_name")
-    exact = profile.distinct_counts(long_text.join(candidates, on=["upload_id", "column_name"], how="left_semi"), KEYS)
-    out = est.join(exact, on=["upload_id", "column_name"], how="left")
-    return out.select(
-        "upload_id", "column_name",
-        F.coalesce(F.col("n_distinct"), F.col("est")).cast("double").alias("n_distinct_est"),
-        F.coalesce(F.col("small"), F.lit(False)).alias("small"),
+    sketches = long_text.groupBy("upload_id", "column_name").agg(F.theta_sketch_agg("value", 12).alias("sketch"))
+    n = F.theta_sketch_estimate("sketch")
+    return sketches.select(
+        "upload_id", "column_name", n.cast("double").alias("n_distinct_est"),
+        n.between(profile.SMALL_MIN, profile.SMALL_MAX).alias("small"),
     )
 
 
@@ -398,20 +400,15 @@ def approx_numeric_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(F.lit("unit_price").alias("column_name"), nan_to_null(F.col("unit_price")).alias("v")),
     ]
     long_num = rows.select("upload_id", F.explode(F.array(*entries)).alias("e")).select("upload_id", "e.column_name", "e.v")
-    present = long_num.select("upload_id", "column_name").distinct()
-    qs = approx_quantiles(long_num, ["upload_id", "column_name"], "v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
-    out = present.join(qs, on=["upload_id", "column_name"], how="left")
-    return out.select("upload_id", "column_name", F.coalesce("count", F.lit(0)).alias("count"), "p25", "p50", "p75")
+    return approx_quantiles(long_num, ["upload_id", "column_name"], "v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
 
 
 def approx_bar_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median unit price per region over the whole ledger, within 1% rank error."""
     rows = ledger(spark, tables_dir, ["region", "unit_price"]).where(F.col("region").isNotNull())
     data = rows.select(F.col("region").alias("x"), nan_to_null(F.col("unit_price")).alias("v"))
-    present = data.select("x").distinct()
-    med = approx_quantiles(data, ["x"], "v", [0.5], ["value"]).withColumnRenamed("count", "n")
-    out = present.join(med, on="x", how="left").select("x", F.coalesce("n", F.lit(0)).alias("n"), "value")
-    return number_rows(out, [F.col("x").asc()])
+    medians = approx_quantiles(data, ["x"], "v", [0.5], ["value"]).withColumnRenamed("count", "n")
+    return number_rows(medians, [F.col("x").asc()])
 
 
 def _cleaned_full_sql() -> str:

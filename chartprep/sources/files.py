@@ -1,15 +1,10 @@
-"""Reading uploaded CSV files and XLSX workbooks into clean tables.
-
-Files are read with Spark's ``binaryFile`` source; each file is decoded on an executor by
-``mapInPandas`` (one task per file, as a file is the unit a user uploads): a CSV file becomes
-its physical lines and a workbook its stored cells, in the same layouts as the ``csv_lines`` and
-``sheet_cells`` tables.  From there the same Spark pipelines as for those tables find records,
-header names, reader types and promotions.  Workbooks are decoded with the standard library
-(``zipfile`` and ``xml.etree``), reading shared and inline strings, booleans, errors, cached
-formula results, number formats and the 1904 date system.
-
-``load_uploads`` returns one clean, wide DataFrame per file, keyed by file name, choosing the
-reader by the (case-insensitive) extension.  Two files with the same name are refused.
+"""Reading uploaded CSV files and XLSX workbooks from their bytes into clean tables.
+
+Each file becomes its physical lines or its stored cells, in the layouts of the ``csv_lines`` and
+``sheet_cells`` tables; from there the same pipelines as for those tables find records, header names
+and types.  A workbook is decoded on an executor with the standard library (``zipfile`` and
+``xml.etree``): shared and inline strings, booleans, errors, cached formula results, number formats
+and the 1904 date system.
 """
 
 from __future__ import annotations
@@ -18,16 +13,17 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chartprep.config import stored
-from chartprep.functions.text import quote
-from chartprep.sources import csv_text, workbook
+from chartprep.functions.text import NA_TOKENS
+from chartprep.sources import typed, workbook
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -44,17 +40,6 @@ BUILTIN_FORMATS = {
 }
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
-FILES_LINES_SCHEMA = "upload_id long, line_no long, line string"
-
-
-def reader_for_name(name: str) -> str | None:
-    lower = name.lower()
-    if lower.endswith(".csv"):
-        return "csv"
-    if lower.endswith(".xlsx") or lower.endswith(".xls"):
-        return "excel"
-    return None
-
 
 def _column_number(letters: str) -> int:
     n = 0
@@ -64,7 +49,7 @@ def _column_number(letters: str) -> int:
 
 
 def _text_of(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{{{_NS['m']}}}t"))
+    return "".join(t.text or "" for t in [*el.findall("m:t", _NS), *el.findall("m:r/m:t", _NS)])
 
 
 def decode_workbook(upload_id: int, content: bytes) -> list[tuple]:
@@ -136,109 +121,83 @@ def _decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = ["upload_id", "sheet_no", "sheet_name", "row_no", "col_no", "cell_ref", "kind", "value",
             "num_format", "formula", "date1904"]
     for batch in batches:
-        rows = []
         for uid, content in zip(batch["upload_id"], batch["content"]):
-            rows.extend(decode_workbook(int(uid), bytes(content)))
-        yield pd.DataFrame(rows, columns=cols)
+            try:
+                rows = decode_workbook(int(uid), bytes(content or b""))
+            except (zipfile.BadZipFile, zlib.error, EOFError, ET.ParseError, KeyError):
+                continue  # Not a whole workbook: it gets no columns, and ``unreadable`` lists it.
+            yield pd.DataFrame(rows, columns=cols)
 
 
-def _split_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        ids, nos, lines = [], [], []
-        for uid, content in zip(batch["upload_id"], batch["content"]):
-            text = bytes(content).decode("utf-8", errors="replace")
-            parts = text.split("\n")
-            if parts and parts[-1] == "":
-                parts.pop()
-            ids.extend([int(uid)] * len(parts))
-            nos.extend(range(1, len(parts) + 1))
-            lines.extend(parts)
-        yield pd.DataFrame({"upload_id": ids, "line_no": nos, "line": lines})
+def csv_file_lines(files: DataFrame) -> DataFrame:
+    """Physical lines of CSV files in the ``csv_lines`` layout; files that are not UTF-8 have none."""
+    text = F.col("content").cast("string")
+    lines = files.where(F.is_valid_utf8(text)).select("upload_id", F.posexplode(F.split(text, "\n")).alias("pos", "line"))
+    return lines.select("upload_id", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
-def _files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    raw = spark.read.format("binaryFile").load(list(paths))
-    return raw.select(
-        F.xxhash64("path").alias("upload_id"), "path",
-        F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"), "content",
-    )
+def workbook_file_cells(files: DataFrame) -> DataFrame:
+    """Stored cells of XLSX files in the ``sheet_cells`` layout, errors and NA tokens as missing."""
+    cells = files.select("upload_id", "content").mapInPandas(_decode_files, workbook.CELLS_SCHEMA)
+    text = F.col("kind").isin(*workbook.TEXT_KINDS) & (F.col("row_no") > 1)
+    missing = (F.col("kind") == "e") | (text & F.col("value").isin(*NA_TOKENS))
+    return cells.withColumn("value", F.when(~missing, F.col("value")))
+
 
+def load_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cleaned tables of CSV and XLSX files (upload_id, file_name, content), in long form.
 
-def csv_file_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Physical lines of CSV files in the ``csv_lines`` layout (upload_id is a hash of the path)."""
-    files = _files(spark, paths).select("upload_id", "content")
-    return files.mapInPandas(_split_lines, FILES_LINES_SCHEMA)
+    Returns their typed cells and their columns, as ``typed.csv_typed`` does.  The ending of the name, in
+    any case, picks the reader; other files are skipped.  Header-only files have columns but no
+    cells, and files that cannot be read have neither.
+    """
+    name = F.lower("file_name")
+    csv_cells, csv_columns = typed.csv_typed(csv_file_lines(files.where(name.endswith(".csv"))))
+    # The cells are stored, so that each workbook is decoded once.
+    books = stored(workbook_file_cells(files.where(name.endswith(".xlsx"))))
+    book_cells, book_columns = typed.workbook_typed(books)
+    return csv_cells.unionByName(book_cells), csv_columns.unionByName(book_columns)
 
 
-def workbook_file_cells(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Stored cells of XLSX files in the ``sheet_cells`` layout."""
-    files = _files(spark, paths).select("upload_id", "content")
-    return files.mapInPandas(_decode_files, workbook.CELLS_SCHEMA)
+def unreadable(files: DataFrame, columns: DataFrame) -> DataFrame:
+    """The CSV and XLSX files that gave no column: empty, cut off or not of their kind."""
+    known = F.lower("file_name").endswith(".csv") | F.lower("file_name").endswith(".xlsx")
+    return files.where(known).select("upload_id", "file_name").join(columns, "upload_id", "left_anti")
 
 
-def _wide(long_cells: DataFrame, names: list[tuple[int, str]], value_cols: dict[str, str]) -> DataFrame:
-    """Pivot one file's typed long cells into a table with its own column names and types.
+def _wide(cells: DataFrame, columns: Sequence[Row]) -> DataFrame:
+    """Pivot one file's typed cells into a table with its own column names and types.
 
     Names that differ only in case get ``.1``, as Spark cannot tell them apart.
     """
     aggs, used = [], set()
-    for no, name in names:
-        col = value_cols[name]
+    for column in columns:
+        name = column["column_name"]
         while name.lower() in used:
             name += ".1"
         used.add(name.lower())
-        aggs.append(F.first(F.when(F.col("column_no") == no, F.col(col)), ignorenulls=True).alias(name))
-    return long_cells.groupBy("record_no").agg(*aggs).orderBy("record_no").drop("record_no")
-
-
-def _file_ids(spark: SparkSession, paths: Sequence[str]) -> dict[str, int]:
-    ids = _files(spark, paths).select("path", "file_name", "upload_id").collect()
-    return {r["path"]: (r["file_name"], r["upload_id"]) for r in ids}
+        value = F.when(F.col("column_no") == column["column_no"], F.col(f"{column['type']}_value"))
+        aggs.append(F.first(value, ignorenulls=True).alias(name))
+    return cells.groupBy("record_no").agg(*aggs).orderBy("record_no").drop("record_no")
 
 
 def load_uploads(spark: SparkSession, paths: Sequence[str]) -> dict[str, DataFrame]:
     """Clean tables of uploaded CSV and XLSX files, keyed by file name.
 
-    Number-like text columns are promoted when more than 90% of rows parse; reader types
-    follow the spreadsheet reader.  Files with other extensions are skipped.
+    A table needs its column names before it is read, so the columns of these files, not their
+    rows, reach the driver; use ``load_files`` for any number of files.  Two files of the same name
+    are refused, and files that cannot be read are left out.
     """
-    csv_paths = [p for p in paths if reader_for_name(p) == "csv"]
-    xlsx_paths = [p for p in paths if p.lower().endswith(".xlsx")]
-    base_names = [p.rstrip("/").rsplit("/", 1)[-1] for p in csv_paths + xlsx_paths]
-    if len(set(base_names)) != len(base_names):
+    names = [p.rstrip("/").rsplit("/", 1)[-1] for p in paths]
+    if len(set(names)) != len(names):
         raise ValueError("two uploads have the same file name")
-    out: dict[str, DataFrame] = {}
-    if csv_paths:
-        cells, names = csv_text.csv_tables(csv_file_lines(spark, csv_paths))
-        cells = stored(cells)
-        types = csv_text.clean_types(cells, csv_text.reader_types(cells, names))
-        typed = stored(csv_text.typed_cells(cells, types))
-        meta = types.select("upload_id", "column_no", "column_name", "final_type").collect()
-        for path, (name, uid) in _file_ids(spark, csv_paths).items():
-            cols = sorted((r["column_no"], r["column_name"], r["final_type"]) for r in meta if r["upload_id"] == uid)
-            mine = typed.where(F.col("upload_id") == uid).select(
-                "record_no", "column_no",
-                F.col("long_value").alias("v_long"), F.col("num_value").alias("v_double"),
-                F.col("bool_value").alias("v_boolean"), F.col("text_value").alias("v_string"),
-            )
-            value_cols = {n: f"v_{t}" for _, n, t in cols}
-            out[name] = _wide(mine, [(no, n) for no, n, _ in cols], value_cols)
-    if xlsx_paths:
-        cells, names = workbook.workbook_tables(workbook_file_cells(spark, xlsx_paths))
-        cells = stored(cells)
-        types = workbook.clean_types(cells, workbook.reader_types(cells, names))
-        typed = stored(workbook.clean_cells(cells, types))
-        meta = types.select("upload_id", "column_no", "column_name", "final_type").collect()
-        for path, (name, uid) in _file_ids(spark, xlsx_paths).items():
-            cols = sorted((r["column_no"], r["column_name"], r["final_type"]) for r in meta if r["upload_id"] == uid)
-            mine = typed.where(F.col("upload_id") == uid).select(
-                "record_no", "column_no",
-                F.col("num_value").cast("long").alias("v_long"), F.col("num_value").alias("v_double"),
-                F.col("bool_value").alias("v_boolean"),
-                F.coalesce(F.col("text_value"), F.date_format("ts_value", "yyyy-MM-dd HH:mm:ss"),
-                           F.col("num_value").cast("string")).alias("v_string"),
-                F.col("ts_value").alias("v_timestamp"),
-            )
-            value_cols = {n: f"v_{t}" for _, n, t in cols}
-            out[name] = _wide(mine, [(no, n) for no, n, _ in cols], value_cols)
-    return {k: v.select(*[F.col(quote(c)) for c in v.columns]) for k, v in out.items()}
+    raw = spark.read.format("binaryFile").load(list(paths))
+    files = raw.select(
+        F.xxhash64("path").alias("upload_id"), F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"), "content"
+    )
+    cells, columns = load_files(files)
+    cells = stored(cells)
+    found: dict[tuple[str, int], list[Row]] = {}
+    for row in columns.join(files.select("upload_id", "file_name"), "upload_id").orderBy("column_no").collect():
+        found.setdefault((row["file_name"], row["upload_id"]), []).append(row)
+    return {name: _wide(cells.where(F.col("upload_id") == uid), rows) for (name, uid), rows in found.items()}

@@ -33,8 +33,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, columns: Sequenc
     return df.select(*columns) if columns else df
 
 
-def ledger(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Ledger rows with each (upload_id, row_no) once.
+def ledger(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None, once: bool = True) -> DataFrame:
+    """Ledger rows with each (upload_id, row_no) once, or, for results that repeats cannot change, as stored.
 
     A repeated row is an exact copy in every column, so a distinct over the projected columns
     (which include the row key) keeps each row once.  It is a hash aggregation, partial before
@@ -42,4 +42,5 @@ def ledger(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None =
     requested columns travel.
     """
     cols = list(LEDGER_KEY) + [c for c in (columns or LEDGER_COLUMNS) if c not in LEDGER_KEY]
-    return read_table(spark, tables_dir, "ledger_entries", cols).distinct()
+    rows = read_table(spark, tables_dir, "ledger_entries", cols)
+    return rows.distinct() if once else rows

@@ -94,3 +94,24 @@ def test_headers_that_differ_in_case_and_header_only_files(spark):
     assert tables["case.csv"].columns == ["Amount", "amount.1"] and tables["case.csv"].collect() == [(1, 2)]
     assert tables["head.csv"].columns == ["a", "b"] and tables["head.csv"].count() == 0
     assert tables["ids.csv"].first().id == 9007199254740993
+
+
+def test_loads_files_from_their_bytes(spark, upload_dir):
+    def content(name):
+        with open(os.path.join(upload_dir, name), "rb") as f:
+            return f.read()
+
+    book = content("book.xlsx")
+    given = [
+        (1, "a.csv", b'\xef\xbb\xbfpipe,n\r\n5" pipe,1\r\n"two\r\nlines",9007199254740993\r\n'), (2, "b.XLSX", book), (3, "half.xlsx", book[: len(book) // 2]),
+        (4, "empty.csv", b""), (5, "head.csv", b"a,b\n"), (6, "notes.txt", b"a\n1\n"), (7, "none.csv", None), (8, "latin.csv", b"a\n\xff\n"),
+    ]
+    uploads = spark.createDataFrame([(i, n, None if c is None else bytearray(c)) for i, n, c in given], "upload_id long, file_name string, content binary")
+    cells, columns = files.load_files(uploads)
+    got = {(r.upload_id, r.record_no, r.column_no): r for r in cells.collect()}
+    assert {k[0] for k in got} == {1, 2}
+    assert [got[1, i, 1].string_value for i in (1, 2)] == ['5" pipe', "two\nlines"]
+    assert got[1, 2, 2].long_value == 9007199254740993 and got[1, 2, 2].double_value is None
+    assert got[2, 1, 2].timestamp_value == dt.datetime(2024, 1, 1, 12) and got[2, 1, 4].double_value == 1200.0
+    assert {r.upload_id for r in columns.collect()} == {1, 2, 5}
+    assert {r.upload_id for r in files.unreadable(uploads, columns).collect()} == {3, 4, 7, 8}
