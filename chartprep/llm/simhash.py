@@ -101,7 +101,7 @@ def _links(meeting: np.ndarray, prints: np.ndarray, most: int) -> tuple[np.ndarr
         for i in range(len(REFERENCES)):
             left = left[np.abs(table[left, i] - table[left + lag, i]) <= most]
         left = left[np.bitwise_count(prints[left] ^ prints[left + lag]) <= most]
-        root = root[_joined(len(prints), root[left], root[left + lag])] if len(left) else root
+        root = _joined(len(prints), root[left], root[left + lag])[root] if len(left) else root
         lag += 1
     moved = np.flatnonzero(root != np.arange(len(prints)))
     return prints[moved], prints[root[moved]]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -61,6 +62,26 @@ def test_simhash_groups_match_all_pairs(spark, monkeypatch):
     assert [got[i].component_id for i in range(len(texts))] == root
 
 
+def test_links_within_a_meeting_connect_what_all_pairs_connect_in_any_order():
+    def smallest(n, pairs):
+        root = list(range(n))
+        for _ in range(n):
+            for a, b in pairs:
+                root[a] = root[b] = min(root[a], root[b])
+        return root
+
+    random_bits = np.random.default_rng(1)
+    for _ in range(50):
+        # Prints that differ from one base in a few of the same 14 bits form chains.
+        flips = [random_bits.integers(0, 14, random_bits.integers(0, 9)) for _ in range(30)]
+        prints = np.array(list({sum(1 << int(b) for b in set(f.tolist())) for f in flips}), np.uint64)
+        random_bits.shuffle(prints)
+        n, place = len(prints), {int(p): i for i, p in enumerate(prints)}
+        near = [(i, j) for i in range(n) for j in range(i) if int(prints[i] ^ prints[j]).bit_count() <= 2]
+        a, b = simhash._links(np.zeros(n, np.int64), prints, 2)
+        assert smallest(n, [(place[int(x)], place[int(y)]) for x, y in zip(a, b)]) == smallest(n, near)
+
+
 def test_simhash_of_an_empty_table_and_null_keys(spark):
     assert simhash.near_duplicates(table(spark, [])).count() == 0
     rows = spark.createDataFrame([(None, "a b c d"), (7, "a b c d"), (None, "x y z"), (7, "a b c d")], "doc_id long, text string")
