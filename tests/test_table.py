@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from chartprep.operators import table
+from chartprep.sources import export
 
 SALES = [
     ("N", "web", 10.0), ("N", "web", 30.0), ("N", "shop", -5.0), ("S", "web", None),
@@ -63,3 +64,15 @@ def test_promotion_thresholds(spark):
     got = out.collect()
     assert got[0]["money"] is None and got[1]["money"] == 1250.5
     assert got[3]["edge"] == "3%" and got[19]["sparse"] == "$19"
+
+
+def test_timestamps_within_one_second_are_told_apart(spark):
+    times = spark.range(30).selectExpr("timestamp_ntz '2024-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 0, id / 100) AS at")
+    assert table.column_cardinality(times).first().n_distinct == 30
+
+
+def test_exported_keys_may_hold_quotes_and_line_breaks(spark, tmp_path):
+    chart = spark.createDataFrame([('two\nlines, "quoted"', 1.0), (" south", None), ("", 2.0)], "x string, value double")
+    export.export_chart(chart, str(tmp_path / "chart"), "csv")
+    back = export.read_chart(spark, str(tmp_path / "chart"), "csv", chart.schema)
+    assert set(back.collect()) == set(chart.collect())
