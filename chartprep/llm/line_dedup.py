@@ -1,16 +1,17 @@
 """Line de-duplication: later repeats of runs of lines are deleted, the first occurrence stays.
 
 A window is the shortest run of whole lines, from any line on, that holds at least ``min_chars``
-characters: one long line, or several short ones.  Windows are winnowed: the smallest line hash of
-each is its mark, so equal windows always have equal marks, and neighbours mostly share one.
-Places in all texts are joined by their marks, where also the whole windows must be equal; a window
-seen before is deleted, and the windows on both sides extend the deletion over the whole repeated run.
+characters: one long line, or several short ones.  A run that holds a window and occurs before, in any
+text, is deleted up to the lines where the texts part on both sides.  To the left, the windows of the
+lines before do that.  To the right, each window is also extended line by line, until the next line's
+window is full and takes over.  So a text gives at most two runs a line, which are compared by hash.
 """
 
 from __future__ import annotations
 
 import re
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -23,15 +24,15 @@ from chartprep.llm.cutting import without_spans
 LINE = re.compile(rb"[^\n]*\S[^\n]*")
 
 
-def line_windows(text: bytes, min_chars: int) -> list[tuple[int, int, int, int]]:
-    """(start byte, end byte, mark, hash) of every window of a text.
+def line_runs(text: bytes, min_chars: int) -> list[tuple[int, int, bytes]]:
+    """(start byte, end byte, hash) of every window of a text and of its extensions to the right.
 
     Lines are compared without outer white space.  Blank lines are skipped and belong to the line
     before them.
     """
     lines = [(m.start(), m[0].strip()) for m in LINE.finditer(text)]
     starts = [s for s, _ in lines] + [len(text)]
-    hashes = [xxhash.xxh64_intdigest(line) for _, line in lines]
+    hashes = [xxhash.xxh3_128_digest(line) for _, line in lines]
     sizes = [len(line.decode(errors="replace")) for _, line in lines]
     found, held, stop = [], 0, 0
     for i, size in enumerate(sizes):
@@ -40,32 +41,36 @@ def line_windows(text: bytes, min_chars: int) -> list[tuple[int, int, int, int]]
             stop += 1
         if held < min_chars:
             break
-        run = hashes[i:stop]
-        found.append((starts[i], starts[stop], min(run), xxhash.xxh64_intdigest(repr(run))))
         held -= size
+        end, after = stop, held
+        found.append((starts[i], starts[end], xxhash.xxh3_128_digest(b"".join(hashes[i:end]))))
+        while end < len(sizes) and after + sizes[end] < min_chars:
+            after += sizes[end]
+            end += 1
+            found.append((starts[i], starts[end], xxhash.xxh3_128_digest(b"".join(hashes[i:end]))))
     return found
 
 
 def repeated_line_spans(docs: DataFrame, key: str, text: str, min_chars: int) -> DataFrame:
-    """The byte spans (_key, _print, start, end) of windows that occur before in (key, place) order."""
+    """The byte spans (_key, _print, start, end) of runs that occur before in (key, place) order."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [(row, *w) for row, t in enumerate(batch.column(2).to_pylist()) for w in line_windows(t, min_chars)]
-        row, start, end, mark, run = zip(*found) if found else ([],) * 5
+        found = [(row, *r) for row, t in enumerate(batch.column(2).to_pylist()) for r in line_runs(t, min_chars)]
+        row, start, end, run = zip(*found) if found else ([],) * 4
         row = pa.array(row, pa.int64())
-        signed = lambda hashes: pa.array([h - (h >> 63 << 64) for h in hashes], pa.int64())
+        halves = np.frombuffer(b"".join(run), np.int64).reshape(-1, 2)
         return pa.record_batch({
             "_key": batch.column(0).take(row), "_print": batch.column(1).take(row),
             "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32()),
-            "mark": signed(mark), "run": signed(run),
+            "run": pa.array(halves[:, 0]), "run2": pa.array(halves[:, 1]),
         })
 
     kind = docs.schema[key].dataType.simpleString()
     source = docs.select(F.col(key).alias("_key"), F.hash(text).alias("_print"), utf8(text))
-    windows = stored(source.mapInArrow(mapped(work, 2), f"_key {kind}, _print int, start int, end int, mark long, run long"))
+    runs = stored(source.mapInArrow(mapped(work, 2), f"_key {kind}, _print int, start int, end int, run long, run2 long"))
     place = F.struct("_key", "_print", "start")
-    first = windows.groupBy("mark", "run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return windows.join(first, ["mark", "run"]).where(~place.eqNullSafe(F.col("first"))).select("_key", "_print", "start", "end")
+    first = runs.groupBy("run", "run2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return runs.join(first, ["run", "run2"]).where(~place.eqNullSafe(F.col("first"))).select("_key", "_print", "start", "end")
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 40, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -74,6 +79,6 @@ def dedup_lines(docs: DataFrame, min_chars: int = 40, key: str = "doc_id", text:
     The first occurrence is the one with the smallest key (null first), then the earliest place;
     a run repeated within a text is deleted there too.  Rows equal in key and text count as one.
     Null, empty and blank texts, and texts shorter than ``min_chars``, are returned as they are.  A
-    text that only repeats earlier lines becomes empty.
+    text that repeats an earlier one, or a part of it, becomes empty.
     """
     return without_spans(docs, repeated_line_spans(docs, key, text, min_chars), key, text)

@@ -29,8 +29,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without later repeats of runs of lines; those that held nothing else go."""
-    marked = docs.withColumn("_blank", F.length(F.trim(F.coalesce("text", F.lit("")))) == 0)
-    return _changed_text(line_dedup.dedup_lines(marked).where("_blank or length(trim(text)) > 0"), docs)
+    blank = ~F.coalesce("text", F.lit("")).rlike(r"\S")
+    return _changed_text(line_dedup.dedup_lines(docs.withColumn("_blank", blank)).where(F.col("_blank") | ~blank), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

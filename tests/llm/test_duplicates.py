@@ -109,16 +109,12 @@ def brute_lines(texts, least):
         keys = [line[0].strip() for line in lines]
         gone = set()
         for i in range(len(keys)):
-            size, j = 0, i
-            while size < least and j < len(keys):
-                size += len(keys[j])
-                j += 1
-            if size < least:
-                break
-            run = tuple(keys[i:j])
-            if run in seen:
-                gone |= set(range(i, j))
-            seen.add(run)
+            for j in range(i + 1, len(keys) + 1):
+                run = tuple(keys[i:j])
+                if sum(map(len, run)) >= least:
+                    if run in seen:
+                        gone |= set(range(i, j))
+                    seen.add(run)
         out.append("\n".join("\n".join(line) for i, line in enumerate(lines) if i not in gone))
     return out
 
@@ -139,6 +135,13 @@ def test_repeated_lines_match_brute_force(spark):
     assert line_dedup.dedup_lines(table(spark, [])).count() == 0
 
 
+def test_short_lines_at_both_ends_of_a_repeated_run_go_too(spark):
+    line = "a line that is long enough to be a window of its own"
+    texts = [f"{line}\nOther end", f"Hello\n{line}\nRegards\nAnn", f"Hello\n{line}\nRegards\nAnn", f"new\nHello\n{line}\nRegards\nBob"]
+    got = {r.doc_id: r.text for r in line_dedup.dedup_lines(table(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "Hello\nRegards\nAnn", 2: "", 3: "new\nBob"}
+
+
 def test_rows_that_share_a_key_keep_their_own_texts(spark):
     line = "a line that is long enough to be a window of its own"
     rows = spark.createDataFrame([(1, line), (2, f"{line}\nnew"), (2, f"first\n{line}"), (2, "short"), (None, "null key"), (None, None)], "doc_id long, text string")

@@ -25,3 +25,10 @@ def test_pipeline_takes_an_empty_table(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.stored(stage(spark, docs, sf0001))
     assert docs.count() == 0
+
+
+def test_documents_left_without_words_by_line_dedup_go(spark, sf0001):
+    line = "a line that is long enough to be a window of its own"
+    rows = [(1, f"{line}\nRegards"), (2, f"\n{line}\nRegards"), (3, "\n"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_repeated_lines(spark, docs, sf0001).collect()) == [1, 3, 4]
