@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartprep.config import stored
+from chartprep.operators.rank import number_rows
+from chartprep.operators.running import exclusive_running_sums
 
 DEFAULT_SLICE_LIMIT = 1_000_000
 DEFAULT_BUCKETS = 65_536
@@ -202,6 +204,26 @@ def exact_quantiles(
     )
 
 
+def counted_quantiles(df: DataFrame, keys: Sequence[str], value: str, times: str, qs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """``exact_quantiles`` of values that are given once per group, with how many times they occur.
+
+    A running count over the ordered values gives the ranks that each of them takes.
+    """
+    keys = list(keys)
+    ordered = number_rows(df.select(*keys, value, times), [F.col(value).asc()], partition_by=keys, name="_place")
+    ranked = exclusive_running_sums(ordered, keys, "_place", [times])
+    counts = df.groupBy(*keys).agg(F.sum(times).alias("n"))
+    before, pos = F.col(f"{times}_before"), [F.lit(float(q)) * (F.col("n") - F.lit(1)).cast("double") for q in qs]
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((before <= rank) & (rank < before + F.col(times)), F.col(value).cast("double")))
+
+    found = ranked.join(counts, on=keys).groupBy(*keys, "n").agg(
+        *[at(end(p)).alias(f"_{side}{i}") for i, p in enumerate(pos) for side, end in (("lower", F.floor), ("upper", F.ceil))]
+    )
+    return found.select(*keys, "n", *[_interpolate(F.col(f"_lower{i}"), F.col(f"_upper{i}"), p).alias(names[i]) for i, p in enumerate(pos)])
+
+
 def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, k: int, name: str = "kth") -> DataFrame:
     """Per group, the k-th smallest value (1-based), or the largest when the group has fewer."""
     keys = list(keys)
