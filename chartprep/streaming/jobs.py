@@ -3,6 +3,7 @@ CSV cells from streamed lines, and running region totals of the ledger."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -201,10 +202,13 @@ def csv_stream_scan(spark: SparkSession, tables_dir: str, base: str | None = Non
         .start()
     )
     run_until_caught_up(query)
+    schema = "upload_id long, record_no long, column_no int, column_name string, cell string"
     try:
-        cells = spark.read.parquet(cells_path)
-    except Exception:
-        return spark.createDataFrame([], "upload_id long, record_no long, column_no int, column_name string, cell string")
+        cells = spark.read.schema(schema).parquet(cells_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
     return cells.select("upload_id", "record_no", "column_no", "column_name", "cell")
 
 

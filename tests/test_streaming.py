@@ -74,3 +74,14 @@ def test_csv_stream_equals_batch_scan(spark, odd):
     # Cells emitted early never change value.
     for k, v in early.items():
         assert exp[k][4] == v
+
+
+def test_unreadable_csv_cells_are_an_error_and_absent_ones_an_empty_table(spark, odd):
+    src, _ = _split_table(odd, "csv_lines", 4)
+    base = tempfile.mkdtemp(prefix="stream-out-")
+    assert jobs.csv_stream_scan(spark, src, base=base).count() == 0
+    os.mkdir(f"{base}/cells")
+    with open(f"{base}/cells/part-0.parquet", "w") as file:
+        file.write("made up for the test: not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        jobs.csv_stream_scan(spark, src, base=base).collect()
