@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartprep.llm import chunk_dedup, decontamination, line_dedup, mixing, pseudonyms, quality, simhash, toxicity
+from chartprep.llm import chunk_dedup, collocations, decontamination, exact_dedup, hard_negatives, line_dedup, mixing, pseudonyms, quality, simhash, toxicity
 from chartprep.sources.tables import read_table
 
 SHINGLE, MOST_BITS = 3, 3
@@ -71,3 +71,25 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents with personal data replaced by pseudonyms of the same format."""
     return pseudonyms.pseudonymise(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), PSEUDONYM_KEY)
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of equal texts, and whether it is the one that stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+
+
+def mined_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for one vector in a hundred, among all vectors.
+
+    The labels of one vector in seven are moved on by one first, so that close vectors also meet under
+    different labels.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, tables_dir, "embeddings", ["vec_id", "label", "embedding"]).select(
+        F.col("vec_id").alias("id"), label.cast("long").alias("label"), hard_negatives.quantised("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(vectors, F.col("id") % 100 == 0)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents", ["text", "lang"]))
