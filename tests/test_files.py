@@ -1,11 +1,13 @@
 """Uploaded CSV and XLSX files read into clean tables (files are made up for the test)."""
 
 import datetime as dt
+import io
 import os
 import tempfile
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartprep.sources import files
 
@@ -107,11 +109,70 @@ def test_loads_files_from_their_bytes(spark, upload_dir):
         (4, "empty.csv", b""), (5, "head.csv", b"a,b\n"), (6, "notes.txt", b"a\n1\n"), (7, "none.csv", None), (8, "latin.csv", b"a\n\xff\n"),
     ]
     uploads = spark.createDataFrame([(i, n, None if c is None else bytearray(c)) for i, n, c in given], "upload_id long, file_name string, content binary")
-    cells, columns = files.load_files(uploads)
+    cells, columns, unreadable = files.load_files(uploads)
     got = {(r.upload_id, r.record_no, r.column_no): r for r in cells.collect()}
     assert {k[0] for k in got} == {1, 2}
     assert [got[1, i, 1].string_value for i in (1, 2)] == ['5" pipe', "two\nlines"]
     assert got[1, 2, 2].long_value == 9007199254740993 and got[1, 2, 2].double_value is None
     assert got[2, 1, 2].timestamp_value == dt.datetime(2024, 1, 1, 12) and got[2, 1, 4].double_value == 1200.0
     assert {r.upload_id for r in columns.collect()} == {1, 2, 5}
-    assert {r.upload_id for r in files.unreadable(uploads, columns).collect()} == {3, 4, 7, 8}
+    assert {r.upload_id for r in unreadable.collect()} == {3, 4, 7, 8}
+
+
+def workbook(**changed):
+    """A workbook with some of its parts replaced."""
+    parts = {"workbook.xml": WORKBOOK, "_rels/workbook.xml.rels": RELS, "worksheets/sheet1.xml": SHEET1, "sharedStrings.xml": SHARED, "styles.xml": STYLES}
+    with io.BytesIO() as out:
+        with zipfile.ZipFile(out, "w") as z:
+            for name, text in parts.items():
+                z.writestr(f"xl/{name}", changed.get(name.split("/")[-1].split(".")[0], text))
+        return out.getvalue()
+
+
+def test_damaged_workbooks_are_listed_and_the_others_loaded(spark, monkeypatch):
+    # Corrupted on purpose for the test: each file is broken in another way.
+    encrypted = bytearray(workbook())
+    for mark, flags in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
+        at = encrypted.find(mark)
+        while at >= 0:
+            encrypted[at + flags] |= 1
+            at = encrypted.find(mark, at + 4)
+    given = [
+        (1, "good.xlsx", workbook()), (2, "string.xlsx", workbook(sheet1=SHEET1.replace("<v>6</v>", "<v>99</v>"))),
+        (3, "style.xlsx", workbook(sheet1=SHEET1.replace('s="1"', 's="x"'))), (4, "locked.xlsx", bytes(encrypted)),
+        (5, "cut.xlsx", workbook(sheet1=SHEET1[:-80])), (6, "good.csv", b"a\n1\n"), (7, "nothing.xlsx", b""),
+    ]
+    uploads = spark.createDataFrame([(i, n, bytearray(c)) for i, n, c in given], "upload_id long, file_name string, content binary")
+    cells, columns, unreadable = files.load_files(uploads)
+    assert {r.upload_id for r in cells.collect()} == {r.upload_id for r in columns.collect()} == {1, 6}
+    reasons = {r.file_name: r.reason for r in unreadable.collect()}
+    assert reasons.keys() == {"string.xlsx", "style.xlsx", "locked.xlsx", "cut.xlsx", "nothing.xlsx"} and all(reasons.values())
+    assert "encrypted" in reasons["locked.xlsx"]
+
+
+def test_a_large_csv_file_is_read_by_many_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="uploads-")
+    lines = ["n,text"] + [f'{i},"line {i}\nof two, with é"' if i % 7 == 0 else f"{i},row {i}" for i in range(5000)]
+    for name in ("large file é.csv", "other.csv"):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\r\n".join(lines))
+    with open(os.path.join(folder, "latin.csv"), "wb") as f:
+        f.write(b"a\n\xe9\n")
+    paths = [os.path.join(folder, n) for n in os.listdir(folder)]
+    limits = {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "0"}
+    before = {k: spark.conf.get(k) for k in limits}
+    for k, v in limits.items():
+        spark.conf.set(k, v)
+    try:
+        found = files.csv_path_lines(spark, paths)
+        assert found.select(F.spark_partition_id()).distinct().count() > 1
+        got = {}
+        for r in found.collect():
+            got.setdefault(r.file_name, {})[r.line_no] = r.line.rstrip("\r")
+        expected = dict(enumerate("\n".join(lines).split("\n"), 1))
+        assert sorted(got.values(), key=len) == [expected, expected]
+        table = files.load_uploads(spark, paths)["other.csv"]
+        assert table.count() == 5000 and table.where("n % 7 = 0 and text like '%two, with é'").count() == 715
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
