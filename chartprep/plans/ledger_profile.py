@@ -8,7 +8,7 @@ together by a fixed number of jobs; no job loops over uploads or columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,7 +16,7 @@ from chartprep.config import job_dir, stored
 from chartprep.functions.numbers import nan_to_null, parse_number, strip_numeric_symbols
 from chartprep.functions.text import as_text
 from chartprep.operators import clean, profile
-from chartprep.operators.quantiles import approx_quantiles, kth_smallest
+from chartprep.operators.quantiles import approx_quantiles
 from chartprep.operators.rank import number_rows
 from chartprep.sources.tables import LEDGER_COLUMNS, LEDGER_TEXT_COLUMNS, ledger, read_table
 
@@ -158,18 +158,13 @@ FROM (SELECT DISTINCT upload_id, row_no, {strip_sql('amount_text')} AS stripped
 def dataset_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` rows of every upload by row number, exactly as stored.
 
-    The n-th smallest row number of each upload is found by distributed counting over the
-    de-duplicated row keys alone; the full rows are then cut to those at or below it before
-    their own de-duplication, so only about ``n`` rows per upload are shuffled whole.
+    Repeats of a row share its rank, so the rank is the position among the rows once each.  The limit on it
+    already holds in each scan task, so of a large upload only a few rows per task are shuffled.
     """
-    keys_once = ledger(spark, tables_dir, [])
-    cut = kth_smallest(keys_once, KEYS, "row_no", n, "cut")
     raw = read_table(spark, tables_dir, "ledger_entries", ["upload_id", "row_no", *LEDGER_COLUMNS])
-    head = raw.join(cut, on=KEYS, how="inner").where(F.col("row_no") <= F.col("cut")).drop("cut").distinct()
-    numbered = number_rows(head, [F.col("row_no").asc()], partition_by=KEYS)
-    return numbered.select(
-        "upload_id", "row_no", F.col("position").cast("int").alias("position"), *LEDGER_COLUMNS
-    )
+    position = F.dense_rank().over(Window.partitionBy("upload_id").orderBy("row_no"))
+    head = raw.withColumn("position", position.cast("int")).where(F.col("position") <= n).distinct()
+    return head.select("upload_id", "row_no", "position", *LEDGER_COLUMNS)
 
 
 DATASET_PREVIEW_SQL = """

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from chartprep.config import stored
 from chartprep.functions.text import NA_TOKENS
-from chartprep.sources import typed, workbook
+from chartprep.sources import combined, csv_text, typed, workbook
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -170,16 +170,35 @@ def workbook_file_cells(files: DataFrame) -> DataFrame:
     return cells.withColumn("value", F.when(~missing, F.col("value")))
 
 
+def _workbooks(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored cells of the workbooks that can be read, and the others with the reason."""
+    books = stored(workbook_file_cells(files))  # so that each workbook is decoded once
+    damaged = books.where(F.col("kind") == DAMAGED).select("upload_id", F.col("value").alias("reason"))
+    return books.join(damaged, "upload_id", "left_anti"), damaged
+
+
 def _tables(lines: DataFrame, books: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The typed cells and columns of CSV lines and workbook files, and the workbooks that can't be read."""
     csv_cells, csv_columns = typed.csv_typed(lines)
-    # The cells are stored, so that each workbook is decoded once.
-    books = stored(workbook_file_cells(books))
-    damaged = books.where(F.col("kind") == DAMAGED).select("upload_id", F.col("value").alias("reason"))
-    book_cells, book_columns = typed.workbook_typed(books.join(damaged, "upload_id", "left_anti"))
+    sheets, damaged = _workbooks(books)
+    book_cells, book_columns = typed.workbook_typed(sheets)
     return csv_cells.unionByName(book_cells), csv_columns.unionByName(book_columns), damaged
 
 
+def combined_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """CSV and XLSX files (upload_id, file_name, content) of the same kind and layout combined into datasets.
+
+    Returns the typed cells with dataset_id and upload_id, and the datasets' files (upload_id, dataset_id),
+    header-only files included.  Files that can't be read belong to no dataset.
+    """
+    name = F.lower("file_name")
+    cells, names = csv_text.csv_tables(csv_file_lines(files.where(name.endswith(".csv"))))
+    csv_cells, csv_files = combined.combine(cells, names, typed.csv_cells_typed)
+    cells, names = workbook.workbook_tables(_workbooks(files.where(name.endswith(".xlsx")))[0])
+    book_cells, book_files = combined.combine(cells, names, typed.workbook_cells_typed)
+    return csv_cells.unionByName(book_cells), csv_files.union(book_files)
+
+
 def load_files(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The cleaned tables of CSV and XLSX files (upload_id, file_name, content), in long form.
 

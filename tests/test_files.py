@@ -176,3 +176,21 @@ def test_a_large_csv_file_is_read_by_many_tasks(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_files_of_one_layout_are_combined_with_one_type_per_column(spark):
+    given = [
+        (5, "jan.csv", "n,price\n1,$5\n2,$6\n"), (3, "feb.csv", "n,price\n3,tbd\n,$7\n" + "4,$8\n" * 20), (9, "head.csv", "n,price\n"), (2, "case.csv", "N,price\n1,x\n"),
+        (1, "empty.csv", ""), (4, "order.csv", "price,n\n$5,1\n"), (7, "book.xlsx", workbook()), (6, "again.XLSX", workbook()), (8, "text.txt", "n,price\n1,2\n"),
+    ]
+    rows = [(i, n, bytearray(c if isinstance(c, bytes) else c.encode())) for i, n, c in given]
+    uploads = spark.createDataFrame(rows, "upload_id long, file_name string, content binary")
+    cells, members = files.combined_files(uploads)
+    assert {(r.dataset_id, r.upload_id) for r in members.collect()} == {(3, 3), (3, 5), (3, 9), (2, 2), (4, 4), (6, 6), (6, 7)}
+    got = {(r.upload_id, r.record_no, r.column_no): r for r in cells.collect()}
+    assert len(got) == 2 * 2 + 22 * 2 + 2 + 2 + 2 * 15
+    # A gap and a text in one file decide the types of both.
+    assert {r.type for k, r in got.items() if r.dataset_id == 3} == {"double"}
+    assert got[5, 1, 1].double_value == 1.0 and got[5, 2, 2].double_value == 6.0 and got[3, 1, 2].double_value is None
+    alone, _, _ = files.load_files(uploads.where("upload_id in (2, 4)"))
+    assert {tuple(r) for r in alone.collect()} == {tuple(got[k][c] for c in alone.columns) for k in got if k[0] in (2, 4)}
