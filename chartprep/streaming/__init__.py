@@ -1,8 +1,6 @@
 """Structured Streaming jobs that keep chart tables current as rows arrive.
 
-Each job reads its table as a file stream with a fixed schema, keeps its progress in a
-checkpoint under the shared folder, and writes its result table in ``foreachBatch``.  A result
-table is versioned: every micro-batch writes a complete new version, and a version counts once
-its commit marker exists.  A batch that is replayed after a stop finds its version committed and
-is skipped, so a restart neither loses nor doubles rows.
+Each job reads its table as a file stream with a fixed schema and keeps its progress, and the state of
+its aggregation, in a checkpoint under the shared folder.  Every batch writes only the rows that it
+changes, to a folder of its own, so a restart neither loses nor doubles rows.
 """

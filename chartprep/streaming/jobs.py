@@ -3,7 +3,6 @@ CSV cells from streamed lines, and running region totals of the ledger."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,24 +10,15 @@ from chartprep.config import stored
 from chartprep.functions.times import hour_start
 from chartprep.plans.requests import REQUEST_FIELDS
 from chartprep.sources import csv_text
-from chartprep.sources.catalog import CATALOG_COLUMNS, catalog_of, merge_catalogs
 from chartprep.sources.export import upload_part, write_by_upload
-from chartprep.streaming.tables import (
-    VersionedTable,
-    run_until_caught_up,
-    stream_dir,
-    stream_table,
-    versioned_batches,
-)
+from chartprep.streaming.catalog import current_catalog
+from chartprep.streaming.tables import kept_current, read_or_empty, run_until_caught_up, stream_dir, stream_table
 
 REQUESTS_SCHEMA = (
     "request_id long, owner_id long, upload_id long, chart_type string, x_column string, "
     "y_column string, hue_column string, agg string, sort_order string, filter_column string, "
     "filter_value string, requested_at timestamp_ntz, received_at timestamp_ntz"
 )
-UPLOADS_SCHEMA = (
-    "upload_id long, owner_id long, file_name string, uploaded_at timestamp_ntz, n_bytes long, sheet_count int"
-)
 LEDGER_SCHEMA = (
     "upload_id long, row_no long, entry_day string, month_start timestamp_ntz, region string, "
     "channel string, category string, product_line string, amount_text string, discount_text string, "
@@ -38,111 +28,52 @@ LATE_AFTER = "24 hours"
 _FIRST_ORDER = ["received_at"] + [c for c in REQUEST_FIELDS if c != "received_at"]
 
 
-def _first_deliveries_partial(rows: DataFrame) -> DataFrame:
-    first = F.min(F.struct(*[F.col(c) for c in _FIRST_ORDER]))
-    return rows.groupBy("request_id").agg(first.alias("r"), F.count(F.lit(1)).alias("n_deliveries"))
-
-
-def _merge_requests(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
-    part = _first_deliveries_partial(batch)
-    if previous is not None:
-        part = part.unionByName(previous.select("request_id", "r", "n_deliveries"))
-    return part.groupBy("request_id").agg(F.min("r").alias("r"), F.sum("n_deliveries").alias("n_deliveries"))
-
-
-def _start(spark: SparkSession, stream: DataFrame, fn, checkpoint: str) -> None:
-    query = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    run_until_caught_up(query)
-
-
-def request_dedup_stream(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
-    """Keep one record per request id while requests stream in; returns the current table."""
-    base = base or stream_dir(spark, "request_stream_dedup", tables_dir)
-    table = VersionedTable(spark, f"{base}/requests")
+def _current_requests(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
+    """Each request's first delivery ``r`` and its number of deliveries, after all rows of the stream so far."""
+    deliveries = stream_table(spark, tables_dir, "chart_requests", REQUESTS_SCHEMA)
+    first = deliveries.groupBy("request_id").agg(F.min(F.struct(*_FIRST_ORDER)).alias("r"), F.count("*").alias("n_deliveries"))
+    return kept_current(first, ["request_id"], f"{base}/requests", f"{base}/checkpoint")
 
-    def merge(batch, prev):
-        return {"requests": _merge_requests(batch, prev["requests"])}
 
-    stream = stream_table(spark, tables_dir, "chart_requests", REQUESTS_SCHEMA)
-    _start(spark, stream, versioned_batches({"requests": table}, merge), f"{base}/checkpoint")
-    current = table.read()
-    if current is None:
-        return spark.createDataFrame([], "request_id long, owner_id long, upload_id long, chart_type string, "
-                                         "requested_at timestamp_ntz, first_received_at timestamp_ntz, n_deliveries long")
+def request_stream_dedup(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """De-duplicated chart requests, kept current from the request stream."""
+    current = _current_requests(spark, tables_dir, base or stream_dir(spark, "request_stream_dedup", tables_dir))
     return current.select(
         "request_id", "r.owner_id", "r.upload_id", "r.chart_type", "r.requested_at",
         F.col("r.received_at").alias("first_received_at"), "n_deliveries",
     )
 
 
-def request_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """De-duplicated chart requests, kept current from the request stream."""
-    return request_dedup_stream(spark, tables_dir)
-
-
-def _hourly(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    first = requests.select(
-        F.col("r.chart_type").alias("chart_type"),
-        hour_start(F.col("r.requested_at")).alias("window_start"),
-        (F.col("r.received_at") > F.col("r.requested_at") + F.expr(f"INTERVAL {LATE_AFTER}")).alias("late"),
-    )
-    counts = first.where(~F.col("late")).groupBy("window_start", "chart_type").agg(F.count(F.lit(1)).alias("n"))
-    late = first.where(F.col("late")).groupBy("window_start", "chart_type").agg(F.count(F.lit(1)).alias("n_late"))
-    return counts, late
-
-
 def request_stream_hourly_counts(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Requests per hour and chart type, leaving out those first received over a day late.
 
-    The too-late requests are counted in a side table (``late``) next to the counts.
+    A later delivery can still move a request to another hour, so the hours are counted from the
+    de-duplicated requests once the stream is caught up.  The too-late requests are counted in a side table
+    (``late``) next to the counts.
     """
     base = base or stream_dir(spark, "request_stream_hourly_counts", tables_dir)
-    tables = {
-        "requests": VersionedTable(spark, f"{base}/requests"),
-        "counts": VersionedTable(spark, f"{base}/counts"),
-        "late": VersionedTable(spark, f"{base}/late"),
-    }
-
-    def merge(batch, prev):
-        merged = stored(_merge_requests(batch, prev["requests"]))
-        counts, late = _hourly(merged)
-        return {"requests": merged, "counts": counts, "late": late}
-
-    stream = stream_table(spark, tables_dir, "chart_requests", REQUESTS_SCHEMA)
-    _start(spark, stream, versioned_batches(tables, merge), f"{base}/checkpoint")
-    current = tables["counts"].read()
-    if current is None:
-        return spark.createDataFrame([], "window_start timestamp_ntz, chart_type string, n long")
-    return current.select("window_start", "chart_type", "n")
+    late = F.col("r.received_at") > F.col("r.requested_at") + F.expr(f"INTERVAL {LATE_AFTER}")
+    hourly = _current_requests(spark, tables_dir, base).groupBy(
+        hour_start(F.col("r.requested_at")).alias("window_start"), F.col("r.chart_type").alias("chart_type")
+    ).agg(F.count_if(~late).alias("n"), F.count_if(late).alias("n_late"))
+    hourly = stored(hourly)
+    for name, column in (("counts", "n"), ("late", "n_late")):
+        hourly.where(f"{column} > 0").select("window_start", "chart_type", column).write.mode("overwrite").parquet(f"{base}/{name}")
+    return hourly.where("n > 0").select("window_start", "chart_type", "n")
 
 
 def upload_stream_catalog(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
-    """The upload catalog kept current from the upload stream (upserts by owner and name)."""
-    base = base or stream_dir(spark, "upload_stream_catalog", tables_dir)
-    table = VersionedTable(spark, f"{base}/catalog")
-
-    def merge(batch, prev):
-        fresh = catalog_of(batch)
-        return {"catalog": fresh if prev["catalog"] is None else merge_catalogs(prev["catalog"], fresh)}
-
-    stream = stream_table(spark, tables_dir, "uploads", UPLOADS_SCHEMA)
-    _start(spark, stream, versioned_batches({"catalog": table}, merge), f"{base}/checkpoint")
-    current = table.read()
-    if current is None:
-        return spark.createDataFrame([], "owner_id long, file_name string, upload_id long, reader string, "
-                                         "uploaded_at timestamp_ntz, n_versions long")
-    return current.select(*CATALOG_COLUMNS)
+    """The upload catalog, kept current from the stream of new uploads (upserts by owner and name)."""
+    return current_catalog(spark, tables_dir, base or stream_dir(spark, "upload_stream_catalog", tables_dir))
 
 
 def ledger_stream_region_totals(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Running units per region while ledger rows stream in, each row counted once.
 
     Repeats are dropped by the stream's de-duplication state (kept in the checkpoint, however
-    late a repeat comes); the totals are a streaming aggregation whose updated rows are merged
-    into the totals table after each batch.
+    late a repeat comes); each batch writes the totals that it changes.
     """
     base = base or stream_dir(spark, "ledger_stream_region_totals", tables_dir)
-    table = VersionedTable(spark, f"{base}/totals")
     rows = stream_table(spark, tables_dir, "ledger_entries", LEDGER_SCHEMA).select("upload_id", "row_no", "region", "units")
     totals = (
         rows.dropDuplicates(["upload_id", "row_no"])
@@ -150,25 +81,7 @@ def ledger_stream_region_totals(spark: SparkSession, tables_dir: str, base: str
         .groupBy(F.col("region").alias("x"))
         .agg(F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("value"))
     )
-
-    def merge(batch, prev):
-        if prev["totals"] is None:
-            return {"totals": batch}
-        kept = prev["totals"].join(batch.select("x"), on="x", how="left_anti")
-        return {"totals": kept.unionByName(batch)}
-
-    query = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(versioned_batches({"totals": table}, merge))
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
-    current = table.read()
-    if current is None:
-        return spark.createDataFrame([], "x string, n_rows long, value long")
-    return current.select("x", "n_rows", "value")
+    return kept_current(totals, ["x"], f"{base}/totals", f"{base}/checkpoint")
 
 
 def csv_stream_scan(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
@@ -186,12 +99,13 @@ def csv_stream_scan(spark: SparkSession, tables_dir: str, base: str | None = Non
     stream = stream_table(spark, tables_dir, "csv_lines", csv_text.LINES_SCHEMA).dropDuplicates(["upload_id", "line_no"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{lines_path}/batch={batch_id:012d}")
-        # Cells are stored by hashed upload partition, and a partition is replaced whole, so
-        # every upload sharing a partition with a touched upload is parsed again.
-        touched = batch.select(upload_part(F.col("upload_id")).alias("part")).distinct()
-        all_lines = spark.read.schema(csv_text.LINES_SCHEMA).parquet(lines_path)
-        lines = all_lines.join(touched, upload_part(all_lines["upload_id"]) == touched["part"], "left_semi")
+        arrived = batch.withColumn("upload_part", upload_part(F.col("upload_id")))
+        arrived.write.mode("overwrite").partitionBy("upload_part").parquet(f"{lines_path}/batch={batch_id}")
+        # Lines and cells are stored by hashed upload partition, and a partition's cells are replaced
+        # whole, so every upload sharing a partition with a touched upload is parsed again.
+        lines = spark.read.schema(f"{csv_text.LINES_SCHEMA}, batch long, upload_part int").parquet(lines_path)
+        touched = [r["upload_part"] for r in lines.where(F.col("batch") == batch_id).select("upload_part").distinct().collect()]
+        lines = lines.where(F.col("upload_part").isin(touched)).drop("batch", "upload_part")
         cells = csv_text.csv_cells(csv_text.complete_prefix(lines))
         write_by_upload(cells, cells_path, replace_touched_only=True)
 
@@ -202,14 +116,7 @@ def csv_stream_scan(spark: SparkSession, tables_dir: str, base: str | None = Non
         .start()
     )
     run_until_caught_up(query)
-    schema = "upload_id long, record_no long, column_no int, column_name string, cell string"
-    try:
-        cells = spark.read.schema(schema).parquet(cells_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-    return cells.select("upload_id", "record_no", "column_no", "column_name", "cell")
+    return read_or_empty(spark, cells_path, "upload_id long, record_no long, column_no int, column_name string, cell string").drop("upload_part")
 
 
 _FIRST_DELIVERY_ORDER = ", ".join(["received_at"] + [f"{c} NULLS FIRST" for c in REQUEST_FIELDS if c != "received_at"])

@@ -1,18 +1,18 @@
-"""Stream sources and committed, versioned result tables for streaming jobs."""
+"""Stream sources, and result tables that hold what each batch of a stream changed."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from chartprep.config import job_dir
 from chartprep.sources.tables import table_path
 
-_COMMIT_MARKER = "_SUCCESS"
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -41,64 +41,34 @@ def stream_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
     return job_dir(spark, "streams", name, tag)
 
 
-class VersionedTable:
-    """A result table written as complete versions, one per micro-batch."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _version_path(self, batch_id: int) -> str:
-        return f"{self.path}/v={batch_id:012d}"
-
-    def committed(self, batch_id: int) -> bool:
-        fs, marker = _fs(self.spark, f"{self._version_path(batch_id)}/{_COMMIT_MARKER}")
-        return bool(fs.exists(marker))
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    def latest(self, before: int | None = None) -> int | None:
-        fs, hpath = _fs(self.spark, self.path)
-        if not fs.exists(hpath):
-            return None
-        found = []
-        for st in fs.listStatus(hpath):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("v="):
-                v = int(name[2:])
-                if (before is None or v < before) and self.committed(v):
-                    found.append(v)
-        return max(found) if found else None
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest() if version is None else version
-        if v is None:
-            return None
-        return self.spark.read.parquet(self._version_path(v))
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self._version_path(batch_id))
+def kept_current(totals: DataFrame, keys: list[str], path: str, checkpoint: str) -> DataFrame:
+    """The rows of a streaming aggregation by ``keys``, after all of the stream that is there by now.
 
+    The aggregation's state is in the checkpoint.  Each batch adds one folder at ``path`` with the rows that it
+    changes and touches no other; a batch that is run again after a failure replaces its own folder.  The
+    newest row of each key is the current one.
+    """
 
-def versioned_batches(
-    tables: dict[str, VersionedTable],
-    merge: Callable[[DataFrame, dict[str, DataFrame | None]], dict[str, DataFrame]],
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that merges each batch into the previous versions.
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    ``merge(batch, previous)`` returns the new contents of every table.  Tables are written in
-    the order given; the first table's commit marks the batch as applied, so it is written last.
-    """
-    names = list(tables)
-    first = names[0]
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if tables[first].committed(batch_id):
-            return
-        previous = {n: tables[n].read(tables[n].latest(before=batch_id)) for n in names}
-        new = merge(batch, previous)
-        for n in names[1:] + [first]:
-            tables[n].write(new[n], batch_id)
-
-    return apply
+    run_until_caught_up(
+        totals.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    rows = read_or_empty(totals.sparkSession, path, StructType([*totals.schema, StructField("batch", LongType())]))
+    values = [c for c in totals.columns if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("row"))
+    return newest.select(*keys, "row.*")
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -1,5 +1,6 @@
 """Streaming jobs: results after all rows equal the batch results, also across a restart."""
 
+import glob
 import os
 import tempfile
 
@@ -31,6 +32,11 @@ def _release(files, upto):
             os.rename(f, f[: -len(".part")])
 
 
+def _written(base):
+    """The files, with their times, that the batches have written."""
+    return {(f, os.stat(f).st_mtime_ns) for f in glob.glob(f"{base}/*/batch=*/*.parquet")}
+
+
 DEDUP_SQL = jobs.REQUEST_STREAM_DEDUP_SQL
 HOURLY_SQL = jobs.REQUEST_STREAM_HOURLY_COUNTS_SQL
 TOTALS_SQL = jobs.LEDGER_STREAM_REGION_TOTALS_SQL
@@ -39,7 +45,7 @@ TOTALS_SQL = jobs.LEDGER_STREAM_REGION_TOTALS_SQL
 @pytest.mark.parametrize(
     "name,job,sql,key",
     [
-        ("chart_requests", jobs.request_dedup_stream, DEDUP_SQL, ["request_id"]),
+        ("chart_requests", jobs.request_stream_dedup, DEDUP_SQL, ["request_id"]),
         ("chart_requests", jobs.request_stream_hourly_counts, HOURLY_SQL, ["window_start", "chart_type"]),
         ("uploads", jobs.upload_stream_catalog, uploads.UPLOAD_CATALOG_SQL, ["owner_id", "file_name"]),
         ("ledger_entries", jobs.ledger_stream_region_totals, TOTALS_SQL, ["x"]),
@@ -51,6 +57,7 @@ def test_stream_resumes_to_the_batch_result(spark, odd, name, job, sql, key):
     base = tempfile.mkdtemp(prefix="stream-out-")
     _release(files, 1)
     job(spark, src, base=base)
+    before = _written(base)
     _release(files, 3)
     # A second run resumes from the checkpoint and reads only the new files.
     result = job(spark, src, base=base)
@@ -58,6 +65,8 @@ def test_stream_resumes_to_the_batch_result(spark, odd, name, job, sql, key):
     # Running again without new files changes nothing.
     again = job(spark, src, base=base)
     assert again.count() == result.count()
+    # Later batches leave what earlier ones wrote as it is.
+    assert before and before <= _written(base)
 
 
 def test_csv_stream_equals_batch_scan(spark, odd):
