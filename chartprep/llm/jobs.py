@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,7 @@ from chartprep.llm import chunk_dedup, collocations, decontamination, exact_dedu
 from chartprep.sources.tables import read_table
 
 SHINGLE, MOST_BITS = 3, 3
-# Equal keys keep pseudonyms linked between runs; give a secret one for texts that leave the house.
-PSEUDONYM_KEY = "corpus"
+PSEUDONYM_KEY = "spark.chartprep.pseudonymKey"
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,8 +70,13 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents with personal data replaced by pseudonyms of the same format."""
-    return pseudonyms.pseudonymise(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), PSEUDONYM_KEY)
+    """The documents with personal data replaced by pseudonyms of the same format.
+
+    The session's setting PSEUDONYM_KEY holds the secret key, which keeps pseudonyms linked between runs.  Without
+    it each run makes a key of its own, so pseudonyms are linked within the run and nobody can undo them.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(16)
+    return pseudonyms.pseudonymise(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), key)
 
 
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

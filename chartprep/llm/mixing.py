@@ -97,12 +97,14 @@ def take_mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text:
     """
     last = F.max(F.when(F.col("beyond") > 0, F.struct("place", "beyond"))).alias("_last")
     cuts = stored(_taken(docs, key, source, text).groupBy(F.col("source").alias("_source")).agg(F.first("times").alias("_times"), last))
-    size = word_count(text)
-    place = F.struct(F.shiftrightunsigned(order_key(key), 33).alias("high"), order_key(key).alias("order"), F.col(key).alias("_key"), size.alias("size"))
-    met = docs.join(cuts, docs[source].eqNullSafe(cuts["_source"])).withColumn("_place", place)
-    beyond = F.when(F.col("_place") < F.col("_last.place"), F.col("_place.size")).when(F.col("_place") == F.col("_last.place"), F.col("_last.beyond")).otherwise(0)
-    met = met.withColumn("_beyond", beyond).where("_place.size > 0")
-    epochs = met.withColumn("_epoch", F.explode(F.sequence(F.lit(0), F.col("_times").cast("int")))).where("_epoch < _times or _beyond > 0")
-    part = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1), F.col("_beyond").cast("int")), " ")
-    whole = (F.col("_epoch") < F.col("_times")) | (F.col("_beyond") == F.col("_place.size"))
-    return epochs.withColumn(text, F.when(whole, F.col(text)).otherwise(part)).select(*docs.columns, (F.col("_epoch") + 1).alias("_epoch"))
+    place = F.struct(F.shiftrightunsigned(order_key(key), 33).alias("high"), order_key(key).alias("order"), F.col(key).alias("_key"), word_count(text).alias("size"))
+    # The documents travel as one column, so that none of theirs can clash with those added here.
+    given = docs.select(F.struct(*docs.columns).alias("doc"), F.col(source).alias("source"), place.alias("place"))
+    met = given.join(cuts, given["source"].eqNullSafe(cuts["_source"]))
+    beyond = F.when(F.col("place") < F.col("_last.place"), F.col("place.size")).when(F.col("place") == F.col("_last.place"), F.col("_last.beyond")).otherwise(0)
+    met = met.withColumn("beyond", beyond).where("place.size > 0")
+    epochs = met.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times").cast("int")))).where("epoch < _times or beyond > 0")
+    part = F.array_join(F.slice(F.regexp_extract_all(F.col("doc")[text], F.lit(WORD), F.lit(0)), F.lit(1), F.col("beyond").cast("int")), " ")
+    whole = (F.col("epoch") < F.col("_times")) | (F.col("beyond") == F.col("place.size"))
+    taken = F.when(whole, F.col("doc")[text]).otherwise(part)
+    return epochs.select(*[(taken if c == text else F.col("doc")[c]).alias(c) for c in docs.columns], (F.col("epoch") + 1).alias("_epoch"))

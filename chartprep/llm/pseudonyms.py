@@ -4,7 +4,8 @@ A value keeps its format and becomes another valid value: digits stay digits, ca
 right check digit, addresses stay in range, dates are real days.  The replacement is a keyed Feistel
 permutation: the value is cut in two, and in each round one half is shifted by amounts drawn from a
 hash of the key and the other half.  That can be undone with the key, maps different values to
-different ones, and gives equal values equal pseudonyms in every document.
+different ones, and gives equal values equal pseudonyms in every document.  Card and phone numbers are
+permuted without their separators, so they stay linked however they are spelt.
 
 Everything is built from column functions; texts without digits or @ are passed on after one look.
 """
@@ -78,11 +79,41 @@ def luhn_rest(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda a, b: a + b) % 10
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _refilled(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced by ``digits`` in turn; all other characters stay."""
+    place = lambda i: F.length(_digits(F.substr(value, F.lit(1), i + 1)))
+    filled = lambda c, i: F.when((c >= "0") & (c <= "9"), F.substr(digits, place(i), F.lit(1))).otherwise(c)
+    return F.array_join(F.transform(F.split(value, ""), filled), "")
+
+
 def _card(value: Column, key: str) -> Column:
-    digits = lambda v: F.regexp_replace(v, "[^0-9]", "")
-    body = permuted_symbols(F.substr(value, F.lit(1), F.length(value) - 1), key, (DIGITS,))
-    check = (10 - luhn_rest(F.concat(digits(body), F.lit("0")))) % 10
-    return F.when(luhn_rest(digits(value)) == 0, F.concat(body, check.cast("string")))
+    digits = _digits(value)
+    body = permuted_symbols(F.substr(digits, F.lit(1), F.length(digits) - 1), key, (DIGITS,))
+    check = (10 - luhn_rest(F.concat(body, F.lit("0")))) % 10
+    return F.when(luhn_rest(digits) == 0, _refilled(value, F.concat(body, check.cast("string"))))
+
+
+def _phone(value: Column, key: str) -> Column:
+    """The last ten digits are the number itself; what is before them is a country code and stays."""
+    digits = _digits(value)
+    before = F.greatest(F.length(digits) - 10, F.lit(0))
+    number = permuted_symbols(F.substr(digits, before + 1), key, (DIGITS,))
+    return _refilled(value, F.concat(F.substr(digits, F.lit(1), before), number))
+
+
+def _social(value: Column, key: str) -> Column:
+    """Areas are 001 to 899 without 666, groups 01 to 99 and serial numbers 0001 to 9999."""
+    area, group, serial = (p.cast("int") for p in (F.split(value, "-")[i] for i in range(3)))
+    pair = _permuted_pair(area - F.when(area > 666, 2).otherwise(1), (group - 1) * 9999 + serial - 1, (898, 99 * 9999), key)
+    moved = pair["l"] + F.when(pair["l"] >= 665, 2).otherwise(1)
+    padded = lambda n, size: F.lpad(n.cast("string"), size, "0")
+    valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    out = F.concat_ws("-", padded(moved, 3), padded(F.floor(pair["r"] / 9999) + 1, 2), padded(pair["r"] % 9999 + 1, 4))
+    return F.when(valid, out).otherwise(permuted_symbols(value, key, (DIGITS,)))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -115,8 +146,8 @@ def pseudonym(value: Column, key: str) -> Column:
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     email = F.concat(symbols(DIGITS, LOWER, UPPER)(F.substring_index(value, "@", 1)), F.lit("@"), F.substring_index(value, "@", -1))
     kinds = [
-        (value.contains("@"), email), (whole(DATE), _date(value, key)), (whole(SOCIAL), symbols(DIGITS)(value)),
-        (whole(ADDRESS), _address(value, key)), (whole(PHONE), _after(value, r"(?:\+\d{1,3}(?=\D))?", symbols(DIGITS))),
+        (value.contains("@"), email), (whole(DATE), _date(value, key)), (whole(SOCIAL), _social(value, key)),
+        (whole(ADDRESS), _address(value, key)), (whole(PHONE), _phone(value, key)),
         (whole(CARD), _card(value, key)), (whole(CLOUD_KEY), _after(value, "AKIA", symbols(DIGITS, UPPER))),
     ]
     return F.coalesce(reduce(lambda rest, kind: F.when(kind[0], kind[1]).otherwise(rest), reversed(kinds), symbols(HEX)(value)), value)
@@ -126,7 +157,8 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_values``, the number of values found.
 
     Finds mail addresses, phone, card and social security numbers, IPv4 addresses, dates and access
-    keys.  Null texts stay null with 0 values; all other columns and rows stay as they are.
+    keys.  Null texts stay null with 0 values; all other columns and rows stay as they are, but a column
+    ``n_values`` is replaced.
     """
     column, found = F.col(text), F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))
     between = F.split(column, ANY, -1)
