@@ -69,7 +69,8 @@ def repeated_line_spans(docs: DataFrame, key: str, text: str, min_chars: int) ->
     source = docs.select(F.col(key).alias("_key"), F.hash(text).alias("_print"), utf8(text))
     runs = stored(source.mapInArrow(mapped(work, 2), f"_key {kind}, _print int, start int, end int, run long, run2 long"))
     place = F.struct("_key", "_print", "start")
-    first = runs.groupBy("run", "run2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Stored, so that the join below can split a line that very many texts share over several tasks.
+    first = stored(runs.groupBy("run", "run2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     return runs.join(first, ["run", "run2"]).where(~place.eqNullSafe(F.col("first"))).select("_key", "_print", "start", "end")
 
 
