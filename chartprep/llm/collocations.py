@@ -28,9 +28,9 @@ from chartprep.llm.arrow_text import POWERS, byte_view, mixed, slices, utf8, wor
 
 SPACES, BREAKS = b"\x20\x09", b".,;:!?\x0a\x0b\x0c\x0d"
 LONGEST = 4
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # Occurrences that one group may hold, which bounds its memory.
-GROUP = 4 << 20
+GROUP = 1 << 20
 # Frequent pairs are told to the tasks by a filter of this many bits.  Other pairs that pass only cost time.
 FILTER_BITS = 26
 SPREAD = 64
