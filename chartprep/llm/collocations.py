@@ -28,7 +28,6 @@ from chartprep.llm.arrow_text import POWERS, byte_view, mixed, slices, utf8, wor
 
 SPACES, BREAKS = b"\x20\x09", b".,;:!?\x0a\x0b\x0c\x0d"
 LONGEST = 4
-SLICE_BYTES = 2 << 20
 # Occurrences that one group may hold, which bounds its memory.
 GROUP = 1 << 20
 # Frequent pairs are told to the tasks by a filter of this many bits.  Other pairs that pass only cost time.
@@ -51,7 +50,7 @@ class Words:
             hashes[i] = xxhash.xxh3_64_intdigest(self.word(i))  # longer words than those hashes tell apart
         language = np.asarray(batch.column(1)).view(np.uint64)
         self.hashes = np.maximum(mixed(hashes ^ language[self.row]), np.uint64(1))
-        piece = np.cumsum(np.isin(data, np.frombuffer(BREAKS, np.uint8)), dtype=np.int64)[self.starts] + self.row
+        piece = np.cumsum(np.isin(data, np.frombuffer(BREAKS, np.uint8)), dtype=np.int32)[self.starts] + self.row
         self.followed = piece[:-1] == piece[1:]
         self.pairs = mixed(self.hashes[:-1] * POWERS[1] + self.hashes[1:])
 
@@ -69,7 +68,7 @@ def word_and_pair_counts(texts: DataFrame) -> DataFrame:
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         told = np.zeros(1 << 20, np.uint64)  # the last hash told at each place
-        for batch in slices(batches, 0, SLICE_BYTES):
+        for batch in slices(batches, 0):
             words = Words(batch)
             hashes, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
             pairs, n_pairs = np.unique(words.pairs[words.followed], return_counts=True)
@@ -111,7 +110,7 @@ def suffixes(texts: DataFrame, frequent: np.ndarray, heavy: tuple[np.ndarray, np
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, heavy_words, heavy_pairs = sent.value
-        for batch in slices(batches, 0, SLICE_BYTES):
+        for batch in slices(batches, 0):
             words = Words(batch)
             place = words.pairs >> np.uint64(64 - FILTER_BITS)
             goes_on = words.followed & (frequent[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1)
