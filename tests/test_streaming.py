@@ -4,6 +4,7 @@ import glob
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -94,3 +95,21 @@ def test_unreadable_csv_cells_are_an_error_and_absent_ones_an_empty_table(spark,
         file.write("made up for the test: not a Parquet file")
     with pytest.raises(Exception, match="(?i)parquet"):
         jobs.csv_stream_scan(spark, src, base=base).collect()
+
+
+@pytest.mark.parametrize(
+    "name,job",
+    [
+        ("chart_requests", jobs.request_stream_dedup),
+        ("chart_requests", jobs.request_stream_hourly_counts),
+        ("uploads", jobs.upload_stream_catalog),
+        ("ledger_entries", jobs.ledger_stream_region_totals),
+    ],
+    ids=["dedup", "hourly", "catalog", "region_totals"],
+)
+def test_small_files_that_wait_together_are_one_batch(spark, odd, name, job):
+    src, files = _split_table(odd, name, 5)
+    base = tempfile.mkdtemp(prefix="stream-out-")
+    _release(files, 5)
+    job(spark, src, base=base)
+    assert len(glob.glob(f"{base}/*/batch=*")) == 1
