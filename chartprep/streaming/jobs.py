@@ -10,7 +10,7 @@ from chartprep.config import stored
 from chartprep.functions.times import hour_start
 from chartprep.plans.requests import REQUEST_FIELDS
 from chartprep.sources import csv_text
-from chartprep.sources.export import upload_part, write_by_upload
+from chartprep.sources.export import write_by_upload
 from chartprep.streaming.catalog import current_catalog
 from chartprep.streaming.tables import kept_current, read_or_empty, run_until_caught_up, stream_dir, stream_table
 
@@ -24,6 +24,7 @@ LEDGER_SCHEMA = (
     "channel string, category string, product_line string, amount_text string, discount_text string, "
     "units long, unit_price double, paid boolean, note string"
 )
+PROGRESS_SCHEMA = "upload_id long, last_line long, n_records long, header string"
 LATE_AFTER = "24 hours"
 _FIRST_ORDER = ["received_at"] + [c for c in REQUEST_FIELDS if c != "received_at"]
 
@@ -87,36 +88,39 @@ def ledger_stream_region_totals(spark: SparkSession, tables_dir: str, base: str
 def csv_stream_scan(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """CSV cells from streamed lines, emitted once a file's records are complete.
 
-    Lines are de-duplicated by the stream's state and appended to a lines table.  After each
-    batch the files in the storage partitions it touched are parsed again from all their lines,
-    but only up to the first missing line number, and only records whose quotes are closed
-    there: such a record cannot change, so every emitted cell keeps its value.  Those
-    partitions of the cells table (partitioned by upload) are then replaced.
+    Each batch goes on in every file from where the last one stopped: it reads the lines that arrived
+    and those that were waiting for an earlier line or a closing quote, and adds the cells of the records
+    that these complete (partitioned by upload).  It keeps how far each file was read and which lines wait on.
+    A line that arrives again is behind that point or among those waiting, so it counts once.  A batch that
+    is run again after a failure reads only what earlier batches wrote, and replaces its own folders.
     """
-    base = base or stream_dir(spark, "csv_stream_scan", tables_dir)
-    lines_path = f"{base}/lines"
-    cells_path = f"{base}/cells"
-    stream = stream_table(spark, tables_dir, "csv_lines", csv_text.LINES_SCHEMA).dropDuplicates(["upload_id", "line_no"])
+    base = base or stream_dir(spark, "csv_line_cells", tables_dir)
+    lines_path, progress_path, cells_path = f"{base}/lines", f"{base}/progress", f"{base}/cells"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.withColumn("upload_part", upload_part(F.col("upload_id")))
-        arrived.write.mode("overwrite").partitionBy("upload_part").parquet(f"{lines_path}/batch={batch_id}")
-        # Lines and cells are stored by hashed upload partition, and a partition's cells are replaced
-        # whole, so every upload sharing a partition with a touched upload is parsed again.
-        lines = spark.read.schema(f"{csv_text.LINES_SCHEMA}, batch long, upload_part int").parquet(lines_path)
-        touched = [r["upload_part"] for r in lines.where(F.col("batch") == batch_id).select("upload_part").distinct().collect()]
-        lines = lines.where(F.col("upload_part").isin(touched)).drop("batch", "upload_part")
-        cells = csv_text.csv_cells(csv_text.complete_prefix(lines))
-        write_by_upload(cells, cells_path, replace_touched_only=True)
+        session = batch.sparkSession
+        reached = read_or_empty(session, progress_path, f"{PROGRESS_SCHEMA}, batch long").where(F.col("batch") < batch_id)
+        progress = stored(reached.groupBy("upload_id").agg(F.max_by(F.struct("last_line", "n_records", "header"), "batch").alias("p")).select("upload_id", "p.*"))
+        waiting = read_or_empty(session, f"{lines_path}/batch={batch_id - 1}", csv_text.LINES_SCHEMA)
+        lines = waiting.unionByName(batch)
+        records, changed = csv_text.next_records(lines, progress)
+        headers = progress.where("header is not null").select("upload_id", F.lit(1).cast("long").alias("record_id"), F.col("header").alias("text"))
+        cells, _ = csv_text.record_tables(records.unionByName(headers.join(records, "upload_id", "left_semi")))
+        write_by_upload(cells, f"{cells_path}/batch={batch_id}")
+        changed.write.mode("overwrite").parquet(f"{progress_path}/batch={batch_id}")
+        now = changed.select("upload_id", "last_line").unionByName(progress.select("upload_id", "last_line")).groupBy("upload_id").agg(F.max("last_line").alias("last_line"))
+        left = lines.join(now, "upload_id", "left").where(F.col("line_no") > F.coalesce("last_line", F.lit(0)))
+        left.select("upload_id", "line_no", "line").dropDuplicates(["upload_id", "line_no"]).write.mode("overwrite").parquet(f"{lines_path}/batch={batch_id}")
 
     query = (
-        stream.writeStream.foreachBatch(apply)
+        stream_table(spark, tables_dir, "csv_lines", csv_text.LINES_SCHEMA).writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     run_until_caught_up(query)
-    return read_or_empty(spark, cells_path, "upload_id long, record_no long, column_no int, column_name string, cell string").drop("upload_part")
+    cells = read_or_empty(spark, cells_path, "upload_id long, record_no long, column_no int, column_name string, cell string")
+    return cells.drop("batch", "upload_part")
 
 
 _FIRST_DELIVERY_ORDER = ", ".join(["received_at"] + [f"{c} NULLS FIRST" for c in REQUEST_FIELDS if c != "received_at"])

@@ -113,3 +113,24 @@ def test_small_files_that_wait_together_are_one_batch(spark, odd, name, job):
     _release(files, 5)
     job(spark, src, base=base)
     assert len(glob.glob(f"{base}/*/batch=*")) == 1
+
+
+def test_csv_stream_reads_on_from_where_each_file_stopped(spark):
+    # Made up for the test: lines come late, twice, and with a quoted line break across two batches.
+    batches = [
+        [(1, 1, "a,b"), (1, 2, "1,2"), (1, 3, '3,"x'), (2, 2, "late,header"), (3, 1, "")],
+        [(1, 4, 'y"'), (1, 2, "1,2"), (1, 6, "7,8"), (3, 2, "h"), (3, 3, "\ufeffv")],
+        [(1, 5, "5,6"), (1, 6, "7,8"), (2, 1, "p,q")],
+    ]
+    src, base = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-out-")
+    for i, rows in enumerate(batches):
+        table = pa.table({c: pa.array(v, t) for c, v, t in zip(("upload_id", "line_no", "line"), zip(*rows), (pa.int64(), pa.int64(), pa.string()))})
+        pq.write_table(table, f"{src}/csv_lines-{i}.parquet")
+        cells = jobs.csv_stream_scan(spark, src, base=base)
+    got = [[tuple(r) for r in spark.read.parquet(f"{base}/cells/batch={i}").drop("upload_part").sort("upload_id", "record_no", "column_no").collect()] for i in range(3)]
+    assert got == [
+        [(1, 1, 1, "a", "1"), (1, 1, 2, "b", "2")],
+        [(1, 2, 1, "a", "3"), (1, 2, 2, "b", "x\ny"), (3, 1, 1, "h", "\ufeffv")],
+        [(1, 3, 1, "a", "5"), (1, 3, 2, "b", "6"), (1, 4, 1, "a", "7"), (1, 4, 2, "b", "8"), (2, 1, 1, "p", "late"), (2, 1, 2, "q", "header")],
+    ]
+    assert sorted(map(tuple, cells.collect())) == sorted(sum(got, []))
