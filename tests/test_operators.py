@@ -98,6 +98,16 @@ def test_eligibility_limits(spark):
     assert {r["column_name"] for r in el.where("slot = 'y'").collect()} == {"v"}
 
 
+def test_eligible_columns_are_made_distinct_before_the_rules_multiply_them(spark, capsys):
+    twice = spark.createDataFrame([(1, "c", "categorical", 3), (1, "v", "numeric", None)] * 2, "t int, column_name string, role string, n_distinct long")
+    el = profile.eligible_columns(twice, ["t"])
+    rows = el.collect()
+    assert len(rows) == len(set(rows)) == sum(need in ("S", "S3", "N") for _, _, need in profile.CHART_RULES)
+    el.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("BroadcastHashJoin") < plan.index("HashAggregate")
+
+
 TOKENS = [
     ("$1,234.50", 1234.5), ("12%", 12.0), ("1,5", 15.0), ("-$3", -3.0), ("1e3", 1000.0), (".5", 0.5),
     ("5.", 5.0), ("+5", 5.0), ("\t7\t", 7.0), ("inf", float("inf")), ("-Infinity", float("-inf")),
